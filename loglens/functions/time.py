@@ -67,3 +67,12 @@ def wall_seconds_exact(ts: Column | str) -> Column:
         + F.minute(t) * 60
     )
     return whole_minutes.cast("decimal(20,6)") + F.date_part(F.lit("SECOND"), t)
+
+
+def truncate_ntz(ts: Column | str, unit: str) -> Column:
+    """A zone-less timestamp cut down to the start of its ``minute`` or ``hour``."""
+    t = _col(ts)
+    minute = F.minute(t) if unit == "minute" else F.lit(0)
+    if unit not in ("minute", "hour"):
+        raise ValueError(f"unsupported unit {unit!r}")
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), minute, F.lit(0))

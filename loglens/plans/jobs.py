@@ -13,8 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.predicates import raw_may_match
+from loglens.operators.dedupe import delivery_counts, distinct_lines
+from loglens.operators.pairing import pair_by_content
+from loglens.plans import clocks as C
+from loglens.plans import profiles as P
+from loglens.plans import quality as Q
 from loglens.plans import reports as R
+from loglens.plans import sequences as S
+from loglens.plans.sql_views import ENTRIES_BY_PHRASE_SQL, LATEST_FAULT_SQL, register_view
 from loglens.sources import tables
+from loglens.sources.archive import entries_as_archive_rows, seed_archive
+from loglens.sources.archive import merge_into_archive as merge_archive
+from loglens.sources.csv_formats import parse_legacy_csv, read_quoted_csv, write_quoted_csv
 from loglens.sources.entries import parse_lines, structure
 from loglens.sources.sinks import read_report, run_dir, write_report
 
@@ -77,3 +87,241 @@ def fatal_errors_by_node(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def count_matching_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.count_matching(entries_of(spark, data_dir))
+
+
+# --- descriptive reports -------------------------------------------------------------
+
+
+def alert_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.alert_flag_counts(entries_of(spark, data_dir))
+
+
+def busiest_days_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.busiest_days(entries_of(spark, data_dir))
+
+
+def busiest_hours_per_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.busiest_hours_per_weekday(entries_of(spark, data_dir))
+
+
+def component_level_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.component_level_matrix(entries_of(spark, data_dir))
+
+
+def daily_distinct_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.daily_distinct_nodes(entries_of(spark, data_dir))
+
+
+def daily_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.daily_level_counts(entries_of(spark, data_dir))
+
+
+def fatal_by_rack_midplane(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.fatal_by_rack_midplane(entries_of(spark, data_dir, R.FATAL))
+
+
+def fatal_share_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.fatal_share_by_node(entries_of(spark, data_dir))
+
+
+def fault_count_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.fault_count_by_weekday(entries_of(spark, data_dir, R.FATAL, R.MACHINE_CHECK))
+
+
+def hourly_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.hourly_counts_by_day(entries_of(spark, data_dir))
+
+
+def latest_fault_per_node(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.latest_fault_per_node(entries_of(spark, data_dir, R.FATAL, R.PREFIX_ERROR))
+
+
+def least_alerting_nodes_per_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.least_alerting_nodes_per_flag(entries_of(spark, data_dir))
+
+
+def node_field_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.node_field_mismatch(entries_of(spark, data_dir))
+
+
+def node_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.node_first_last_seen(entries_of(spark, data_dir))
+
+
+def phrase_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.phrase_counts_by_month(entries_of(spark, data_dir))
+
+
+def resynch_duration_stats_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.resynch_duration_stats(entries_of(spark, data_dir, R.RESYNCH, R.SECONDS_UNIT))
+
+
+def top_error_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = P.top_error_nodes(entries_of(spark, data_dir, R.FATAL))
+    return report.orderBy(F.col("n").desc(), F.col("node").asc())
+
+
+def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.weekday_hour_counts(entries_of(spark, data_dir))
+
+
+def weekday_of_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.weekday_of_entries(entries_of(spark, data_dir))
+
+
+def message_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    durations = R.resynch_durations(entries_of(spark, data_dir, R.RESYNCH))
+    return distinct_lines(durations.drop("log_date"))
+
+
+def level_totals_archive_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    archive = tables.log_archive(spark, data_dir).groupBy("level").agg(
+        F.count(F.lit(1)).alias("from_archive")
+    )
+    parsed = distinct_lines(entries_of(spark, data_dir).select("line_id", "level"))
+    log = parsed.groupBy("level").agg(F.count(F.lit(1)).alias("from_log"))
+    both = archive.join(log, archive["level"].eqNullSafe(log["level"]), "full")
+    return both.select(
+        F.coalesce(archive["level"], log["level"]).alias("level"),
+        F.coalesce("from_archive", F.lit(0)).cast("bigint").alias("from_archive"),
+        F.coalesce("from_log", F.lit(0)).cast("bigint").alias("from_log"),
+    )
+
+
+# --- clocks --------------------------------------------------------------------------
+
+
+def date_midnight_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.date_midnight_epoch(entries_of(spark, data_dir))
+
+
+def epoch_to_utc_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.epoch_to_utc_date(entries_of(spark, data_dir))
+
+
+def epoch_clock_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.epoch_clock_mismatch(entries_of(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.late_arrival_report(tables.log_lines(spark, data_dir))
+
+
+# --- timing of entries ---------------------------------------------------------------
+
+
+def node_alert_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.node_alert_bursts(entries_of(spark, data_dir))
+
+
+def fatal_propagation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.fatal_propagation_groups(entries_of(spark, data_dir, R.FATAL))
+
+
+def mean_gap_between_fatals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.mean_gap_between_fatals(entries_of(spark, data_dir, R.FATAL))
+
+
+def fatal_storm_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.fatal_storm_minutes(entries_of(spark, data_dir, R.FATAL))
+
+
+def node_hour_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.node_hour_anomalies(entries_of(spark, data_dir))
+
+
+# --- raw line quality ----------------------------------------------------------------
+
+
+def line_width_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.line_width_histogram(tables.log_lines(spark, data_dir))
+
+
+def bad_line_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.bad_line_reason_counts(tables.log_lines(spark, data_dir))
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write valid entries and quarantined lines to two tables; return the quarantine.
+
+    The classification of distinct lines is checkpointed once, so both
+    tables come from the same single pass and every line lands in exactly
+    one of them.
+    """
+    root = run_dir(spark, "quarantine_bad_lines", out_dir)
+    classified = Q.classify_lines(tables.log_lines(spark, data_dir)).checkpoint(eager=True)
+    valid, quarantine = Q.split_classified(classified)
+    valid.write.parquet(f"{root}/entries")
+    quarantine.write.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
+
+
+def dedupe_replayed_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one row per distinct line with its delivery count; return that table."""
+    deduped = delivery_counts(tables.log_lines(spark, data_dir))
+    path = write_report(deduped, run_dir(spark, "dedupe_replayed_lines", out_dir), single_file=False)
+    return read_report(spark, path)
+
+
+# --- file formats and tables ---------------------------------------------------------
+
+
+def convert_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export entries as a headerless quoted CSV folder and return it read back.
+
+    The export holds the ten entry fields only.  To give each row read back
+    its ``line_id`` again, rows are paired with the entries by content:
+    identical rows are numbered within their group on both sides, so even
+    repeated texts pair one to one.
+    """
+    entries = structure(tables.log_lines(spark, data_dir))
+    path = run_dir(spark, "convert_to_csv", out_dir)
+    write_quoted_csv(entries, path)
+    back = read_quoted_csv(spark, path)
+    return pair_by_content(entries, back)
+
+
+def load_legacy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_legacy_csv(tables.csv_lines(spark, data_dir))
+
+
+def partitioned_entry_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write entries partitioned by log_date (null dates in their own partition).
+
+    The result describes the written table: entries per partition, counted
+    from the files' partition values.
+    """
+    path = run_dir(spark, "partitioned_entry_table", out_dir)
+    entries = structure(tables.log_lines(spark, data_dir))
+    entries.repartition("log_date").write.partitionBy("log_date").parquet(path)
+    written = spark.read.parquet(path)
+    return written.groupBy("log_date").agg(F.count(F.lit(1)).alias("n"))
+
+
+def merge_into_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge newly parsed entries into a copy of the archive; rerunning adds nothing."""
+    root = run_dir(spark, "merge_into_archive", out_dir)
+    seed_archive(spark, root, tables.log_archive(spark, data_dir))
+    new_rows = entries_as_archive_rows(tables.log_lines(spark, data_dir))
+    merge_archive(spark, root, new_rows)
+    return merge_archive(spark, root, new_rows)
+
+
+# --- SQL over registered views -------------------------------------------------------
+
+
+def entries_by_phrase_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    view = register_view(structure(tables.log_lines(spark, data_dir)), "entries")
+    return spark.sql(ENTRIES_BY_PHRASE_SQL.format(view=view), args={"level": R.FATAL, "phrase": R.PREFIX_ERROR})
+
+
+def latest_prefix_error_date_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    view = register_view(parse_legacy_csv(tables.csv_lines(spark, data_dir)), "legacy_csv_entries")
+    report = spark.sql(LATEST_FAULT_SQL.format(view=view), args={"level": R.FATAL, "phrase": R.PREFIX_ERROR})
+    return _saved(spark, report, "latest_prefix_error_date_csv", out_dir)
+
+
+def latest_prefix_error_date_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    view = register_view(tables.log_archive(spark, data_dir), "archive")
+    report = spark.sql(LATEST_FAULT_SQL.format(view=view), args={"level": R.FATAL, "phrase": R.PREFIX_ERROR})
+    return _saved(spark, report, "latest_prefix_error_date_archive", out_dir)

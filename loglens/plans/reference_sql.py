@@ -23,7 +23,8 @@ def _text(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for job ``name``."""
     body = _text(name)
-    if body.lstrip().upper().startswith("WITH"):
+    code = [ln for ln in body.splitlines() if ln.strip() and not ln.lstrip().startswith("--")]
+    if code and code[0].lstrip().upper().startswith("WITH"):
         return body
     return _text("entries") + "\n" + body
 

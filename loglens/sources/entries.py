@@ -22,11 +22,14 @@ from loglens.schema import ENTRY_COLUMNS
 _FIELDS = "_fields"
 
 
-def parse_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, keep: list[str] | None = None, with_raw_time: bool = False
+) -> DataFrame:
     """Typed entries of every delivered line with at least eight tokens.
 
     ``lines`` needs ``line_id`` and ``value``; columns named in ``keep``
-    (such as ``received_at``) are carried along.  Replayed copies stay.
+    (such as ``received_at``) are carried along, and ``with_raw_time`` adds
+    the wall-clock field as written (``date_time``).  Replayed copies stay.
     """
     keep = [c for c in (keep or []) if c not in ("line_id", "value")]
     # The generator keeps the split array a single evaluated column: filters on
@@ -50,6 +53,7 @@ def parse_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
         field(f, 8).alias("level"),
         F.coalesce(field(f, 9), F.lit("")).alias("message"),
         *keep,
+        *([field(f, 4).alias("date_time")] if with_raw_time else []),
     )
 
 

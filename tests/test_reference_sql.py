@@ -7,7 +7,7 @@ from loglens.plans.reference_sql import available, reference_sql
 
 from helpers import assert_same_rows, duck, duck_rows, spark_rows
 
-ORDERED = {"busiest_hours_top5"}
+ORDERED = {"busiest_hours_top5", "busiest_days_top10", "top_error_nodes"}
 
 
 def _job(name):
