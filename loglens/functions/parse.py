@@ -21,6 +21,11 @@ TIMESTAMP_PATTERN = (
 )
 
 
+_TIMESTAMP_GROUPS = (
+    r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})-([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{1,6})$"
+)
+
+
 def parse_integer(c: Column | str) -> Column:
     """A signed decimal integer that fits in 64 bits, else null."""
     c = _col(c)
@@ -37,21 +42,11 @@ def parse_local_ts(c: Column | str) -> Column:
     """The wall-clock stamp as a zone-less timestamp, exact to the microsecond.
 
     The fraction is a decimal fraction of a second (``.5`` is half a second).
+    A stamp of the strict shape is rewritten in ISO form and cast, so Spark's
+    own calendar check rejects impossible days, hours, minutes and seconds.
     No time zone is applied, so hours skipped by daylight saving stay as
     written.
     """
     c = _col(c)
-    parts = F.split(c, r"[-.]")
-    seconds = F.concat(F.get(parts, 5), F.lit("."), F.get(parts, 6)).cast("decimal(10,6)")
-    # A leap second (60) would roll into the next minute; it is not a valid stamp.
-    return F.when(
-        c.rlike(TIMESTAMP_PATTERN) & (F.get(parts, 5).try_cast("int") < 60),
-        F.try_make_timestamp_ntz(
-            F.get(parts, 0).cast("int"),
-            F.get(parts, 1).cast("int"),
-            F.get(parts, 2).cast("int"),
-            F.get(parts, 3).cast("int"),
-            F.get(parts, 4).cast("int"),
-            seconds,
-        ),
-    )
+    iso = F.regexp_replace(c, _TIMESTAMP_GROUPS, "$1-$2-$3 $4:$5:$6.$7")
+    return F.when(c.rlike(TIMESTAMP_PATTERN), iso.try_cast("timestamp_ntz"))

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 # information separators U+001C-U+001F, NEL, no-break space, ogham space mark,
 # the en/em space block U+2000-U+200A, line and paragraph separators, narrow
 # no-break space, medium mathematical space and ideographic space.
-WHITESPACE_CLASS = (
-    r"[ \t\n\x0B\f\r\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
+#
+# Java's Unicode White_Space property (``\s`` under the ``(?U)`` flag) is
+# exactly that set apart from U+001C-U+001F, which are added as a range.  A
+# single property test per character runs several times faster than a class
+# listing every code point.
+WHITESPACE_CLASS = r"(?U)[\s\x1C-\x1F]"
 WHITESPACE_RUN = WHITESPACE_CLASS + "+"
 
 # Number of fixed fields before the free-text message.

@@ -14,8 +14,18 @@ from pyspark.sql import functions as F
 
 
 def distinct_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per distinct ``key`` (copies are assumed equal)."""
-    return df.dropDuplicates([key])
+    """One row per distinct ``key``.
+
+    Copies agree in every column, and so in anything derived from their
+    columns; grouping on all columns therefore keeps exactly one row per
+    ``key``.  Unlike ``dropDuplicates([key])``, which keeps a ``first`` of
+    every other column and needs a sort, this runs as a hash aggregate, and
+    it needs no shuffle at all when the rows are already partitioned by
+    ``key``.
+    """
+    if key not in df.columns:
+        raise ValueError(f"{key} is not a column of {df.columns}")
+    return df.distinct()
 
 
 def delivery_counts(lines: DataFrame, key: str = "line_id") -> DataFrame:

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from loglens.functions.predicates import raw_may_match
 from loglens.operators.dedupe import delivery_counts, distinct_lines
 from loglens.operators.pairing import pair_by_content
+from loglens.plans import approx as A
 from loglens.plans import clocks as C
 from loglens.plans import profiles as P
 from loglens.plans import quality as Q
 from loglens.plans import reports as R
 from loglens.plans import sequences as S
+from loglens.plans.batch import all_reports
 from loglens.plans.sql_views import ENTRIES_BY_PHRASE_SQL, LATEST_FAULT_SQL, register_view
 from loglens.sources import tables
 from loglens.sources.archive import entries_as_archive_rows, seed_archive
@@ -325,3 +327,38 @@ def latest_prefix_error_date_archive(spark: SparkSession, data_dir: str, out_dir
     view = register_view(tables.log_archive(spark, data_dir), "archive")
     report = spark.sql(LATEST_FAULT_SQL.format(view=view), args={"level": R.FATAL, "phrase": R.PREFIX_ERROR})
     return _saved(spark, report, "latest_prefix_error_date_archive", out_dir)
+
+
+# --- approximate and sampled reports -------------------------------------------------
+
+
+def approx_distinct_nodes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_distinct_nodes_per_day(entries_of(spark, data_dir))
+
+
+def approx_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_distinct_messages(entries_of(spark, data_dir))
+
+
+def approx_resynch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_resynch_quantiles(entries_of(spark, data_dir, R.RESYNCH, R.SECONDS_UNIT))
+
+
+def approx_heavy_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.heavy_message_templates(entries_of(spark, data_dir))
+
+
+def approx_fatal_counts_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.fatal_counts_by_node(entries_of(spark, data_dir, R.FATAL))
+
+
+def sampled_hour_counts(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
+    """Hour counts from a 1% line sample, drawn before parsing."""
+    sampled = A.sample_lines(tables.log_lines(spark, data_dir), fraction)
+    return A.sampled_hour_counts(parse_lines(sampled), fraction)
+
+
+def all_reports_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the raw log once and write all six reports with their default parameters."""
+    root = run_dir(spark, "all_reports_batch", out_dir)
+    return all_reports(spark, tables.log_lines(spark, data_dir), root)

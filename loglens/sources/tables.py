@@ -46,8 +46,24 @@ def read_text_log(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def spread_narrow_scan(lines: DataFrame, key: str = "line_id") -> DataFrame:
+    """Hash-partition a scan by ``key`` when it yields fewer splits than shuffle partitions.
+
+    A small table stored as one large row group is read by a single task, so
+    parsing it would use one core.  Spreading it costs one shuffle of the
+    scan, which already places every ``line_id`` where removing replayed
+    copies needs it.  A large table is read in many splits and is left
+    untouched, so at scale this never adds a shuffle.
+    """
+    spark = lines.sparkSession
+    target = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target, key)
+
+
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_log_lines(spark, table_path(data_dir, "log_lines"))
+    return spread_narrow_scan(read_log_lines(spark, table_path(data_dir, "log_lines")))
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
