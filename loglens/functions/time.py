@@ -76,3 +76,20 @@ def truncate_ntz(ts: Column | str, unit: str) -> Column:
     if unit not in ("minute", "hour"):
         raise ValueError(f"unsupported unit {unit!r}")
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), minute, F.lit(0))
+
+
+def wall_instant(ts: Column | str) -> Column:
+    """A zone-less wall-clock time as the instant whose UTC reading it equals.
+
+    Streaming watermarks and windows need instants.  Reading the wall clock
+    as UTC keeps window borders on whole wall-clock minutes and hours, and
+    skipped or repeated daylight-saving hours cannot move any entry.
+    """
+    micros = (wall_seconds_exact(ts) * F.lit(1_000_000)).cast("bigint")
+    return F.timestamp_micros(micros)
+
+
+def wall_from_instant(instant: Column | str) -> Column:
+    """The inverse of ``wall_instant``: back to a zone-less wall-clock time."""
+    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), epoch)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators.dedupe import distinct_lines
 from loglens.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA
+from loglens.sources import fs
 from loglens.sources.entries import parse_lines
 
 CURRENT = "_CURRENT"
@@ -31,31 +32,9 @@ def entries_as_archive_rows(lines: DataFrame) -> DataFrame:
     return distinct_lines(parsed).select(*ARCHIVE_COLUMNS)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        line = reader.readLine()
-    finally:
-        stream.close()
-    return line.strip() if line else None
-
-
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the live archive version under ``root``, or None if empty."""
-    name = _read_text(spark, os.path.join(root, CURRENT))
+    name = fs.read_first_line(spark, os.path.join(root, CURRENT))
     return os.path.join(root, name) if name else None
 
 
@@ -66,13 +45,6 @@ def read_versioned_archive(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(live)
 
 
-def _set_current(spark: SparkSession, root: str, name: str) -> None:
-    fs, jpath = _hadoop_fs(spark, os.path.join(root, CURRENT))
-    out = fs.create(jpath, True)
-    out.write(bytearray(name.encode("utf-8")))
-    out.close()
-
-
 def merged_rows(archive: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Distinct rows of both inputs (null-safe comparison on all ten columns)."""
     return archive.select(*ARCHIVE_COLUMNS).unionByName(new_rows.select(*ARCHIVE_COLUMNS)).distinct()
@@ -85,11 +57,11 @@ def merge_into_archive(spark: SparkSession, root: str, new_rows: DataFrame) -> D
     name = f"v{version:06d}"
     merged = merged_rows(read_versioned_archive(spark, root), new_rows)
     merged.write.mode("errorifexists").parquet(os.path.join(root, name))
-    _set_current(spark, root, name)
+    fs.write_text(spark, os.path.join(root, CURRENT), name)
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(os.path.join(root, name))
 
 
 def seed_archive(spark: SparkSession, root: str, rows: DataFrame) -> None:
     """Start a versioned archive at ``root`` holding ``rows`` as stored."""
     rows.select(*ARCHIVE_COLUMNS).write.mode("errorifexists").parquet(os.path.join(root, "v000000"))
-    _set_current(spark, root, "v000000")
+    fs.write_text(spark, os.path.join(root, CURRENT), "v000000")

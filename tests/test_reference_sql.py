@@ -3,6 +3,7 @@
 import pytest
 
 from loglens.plans import jobs
+from loglens.streaming import jobs as streams
 from loglens.plans.reference_sql import available, reference_sql
 
 from helpers import assert_same_rows, duck, duck_rows, spark_rows
@@ -11,7 +12,7 @@ ORDERED = {"busiest_hours_top5", "busiest_days_top10", "top_error_nodes"}
 
 
 def _job(name):
-    return getattr(jobs, name)
+    return getattr(jobs, name, None) or getattr(streams, name)
 
 
 @pytest.mark.parametrize("name", available())
