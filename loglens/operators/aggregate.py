@@ -1,0 +1,37 @@
+"""Grouped counts, means and maximums over entries that may hold replayed copies.
+
+Counts and means must see each line once, so they drop copies on the
+narrowed columns first; maximums are unchanged by copies and skip that step.
+Spark splits every aggregate into a partial (map-side) and a final phase.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loglens.operators.dedupe import distinct_lines
+
+
+def count_by(df: DataFrame, keys: Sequence[str], key: str = "line_id") -> DataFrame:
+    """Distinct lines per group: keys and ``n``."""
+    return distinct_lines(df.select(key, *keys), key).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def count_matching(df: DataFrame, predicate: Column, key: str = "line_id") -> DataFrame:
+    """One row ``n``: distinct lines satisfying ``predicate`` (0 when none)."""
+    hits = distinct_lines(df.where(predicate).select(key), key)
+    return hits.agg(F.count(F.lit(1)).alias("n"))
+
+
+def mean_by(df: DataFrame, keys: Sequence[str], value: str, key: str = "line_id") -> DataFrame:
+    """Plain mean of ``value`` per group over distinct lines: keys and ``mean``."""
+    rows = distinct_lines(df.where(F.col(value).isNotNull()).select(key, *keys, value), key)
+    return rows.groupBy(*keys).agg(F.avg(value).alias("mean"))
+
+
+def latest(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
+    """One row with the largest non-null ``column`` (null when there is none)."""
+    return df.agg(F.max(column).alias(alias or f"latest_{column}"))
