@@ -1,15 +1,12 @@
 """Where jobs write, and how reports are saved.
 
-Jobs write below a shared folder that every executor can reach.  That folder
-comes from the session's ``spark.checkpoint.dir`` setting, which a cluster
-points at shared storage.  Only a session running in local mode, where the
-one machine is the whole cluster, may fall back to a fresh folder of its own.
+Jobs write below a folder that every executor can reach: the one the session names in
+``spark.checkpoint.dir``, or its warehouse folder where that is not set.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +16,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder for outputs, checkpoints and state."""
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_DIR_KEY, None
-    )
-    if configured:
-        return configured
-    master = spark.sparkContext.master or ""
-    if master.startswith("local"):
-        return tempfile.mkdtemp(prefix="loglens-")
-    raise RuntimeError(
-        f"{CHECKPOINT_DIR_KEY} is not set; point it at storage all executors share"
-    )
+    return spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
