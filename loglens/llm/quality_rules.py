@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from loglens.llm.storage import kept
 
-BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 EM_ROUNDS = 12
@@ -24,10 +23,9 @@ PRIOR_WEIGHT = 20.0
 #: Rules that vote for bad where a measure reaches a mark, and those that vote for good where it stays under one.
 BAD_FROM = {
     "symbols": ("n_symbols / word_chars", 0.04),
-    "marks": ("n_marks / n_words", 0.45),
+    "marks": ("n_marks / n_words", 0.5),
     "repeats": ("n_repeat_words / n_words", 0.2),
     "repeated_lines": ("n_dup_lines / n_lines", 0.5),
-    "capitals": ("n_capitals / word_chars", 0.3),
     "shouts": ("n_shouts / n_words", 0.1),
     "same_words": ("1 - n_distinct / least(n_words, 50 + n_words / 4)", 0.5),
 }
@@ -35,17 +33,31 @@ GOOD_BELOW = {"plain_prose": ("greatest(n_marks / n_words, 10 * n_repeat_words /
 RULES = [*BAD_FROM, *GOOD_BELOW]
 
 
-def _count_of(characters: str) -> Column:
-    return F.length("body") - F.length(F.translate("body", characters, ""))
+def _length_of_all(characters: str, text: str) -> Column:
+    """Length of what is left of `text` when only `characters`, a class of a pattern, stay."""
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
+
+
+def _window_codes() -> Column:
+    """A hash for every window of five words, from the words' `codes`."""
+    parts = ", ".join(f"codes[i + {k}]" for k in range(REPEAT_WINDOW))
+    windows = F.expr(f"transform(sequence(0, size(codes) - {REPEAT_WINDOW}), i -> xxhash64({parts}))")
+    return F.when(F.size("codes") >= REPEAT_WINDOW, windows).otherwise(F.array().cast("array<bigint>"))
 
 
 def _repeated_words() -> Column:
-    """Words covered by windows of five words that occur twice or more in `codes`."""
-    windows = F.expr(
-        f"transform(sequence(0, size(codes) - {REPEAT_WINDOW}), i -> struct("
-        f"xxhash64({', '.join(f'codes[i + {k}]' for k in range(REPEAT_WINDOW))}) AS code, i AS at))"
+    """Words covered by windows that occur twice or more. Only texts with such a window are sorted."""
+    equal = lambda near: f"x.code = found[{near}].code"
+    starts = F.expr(
+        "aggregate(array(sort_array(transform(windows, (code, i) -> struct(code AS code, i AS at)))), array(0), (none, found) -> "
+        f"sort_array(transform(filter(found, (x, k) -> k > 0 AND {equal('greatest(k - 1, 0)')}"
+        f" OR k < size(found) - 1 AND {equal('least(k + 1, size(found) - 1)')}), x -> x.at)))"
     )
-    return F.when(F.size("codes") > REPEAT_WINDOW, windows)
+    covered = F.aggregate(
+        starts, F.struct(F.lit(0).alias("n"), F.lit(-REPEAT_WINDOW).alias("last")),
+        lambda s, at: F.struct((s.n + F.least(F.lit(REPEAT_WINDOW), at - s.last)).alias("n"), at.alias("last")), lambda s: s.n,
+    )
+    return F.when(F.size(F.array_distinct("windows")) < F.size("windows"), covered).otherwise(0).cast("long")
 
 
 def measured_texts(documents: DataFrame) -> DataFrame:
@@ -55,29 +67,21 @@ def measured_texts(documents: DataFrame) -> DataFrame:
         "doc_id", "body",
         F.expr("filter(split(body, '[ \\\\x09-\\\\x0D]+'), w -> w <> '')").alias("words"),
         F.expr("filter(split(body, '\\n'), x -> x rlike '[^ \\\\x09-\\\\x0D]')").alias("lines"),
+        F.regexp_replace("body", r"[\p{L}\s]+", "").alias("marks"),
     )
     counted = split.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
-        F.length(F.translate("body", BLANKS, "")).cast("long").alias("word_chars"),
-        _count_of(SYMBOLS).cast("long").alias("n_symbols"),
+        F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
+        _length_of_all(SYMBOLS, "marks").cast("long").alias("n_symbols"),
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        (F.length("body") - F.length(F.regexp_replace("body", r"\p{Lu}", ""))).alias("n_capitals"),
-        _count_of("!").alias("n_shouts"),
-        F.length(F.regexp_replace("body", r"[\p{L}\s]+", "")).alias("n_marks"),
+        _length_of_all("!", "marks").alias("n_shouts"),
+        F.length("marks").alias("n_marks"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("codes"),
     )
-    windows = counted.select("*", F.size(F.array_distinct("codes")).alias("n_distinct"), F.sort_array(_repeated_words()).alias("windows"))
-    repeated = windows.select(
-        "*",
-        F.expr(
-            "array_sort(transform(filter(windows, (x, k) -> x.code = windows[greatest(k - 1, 0)].code AND k > 0"
-            " OR x.code = windows[least(k + 1, size(windows) - 1)].code AND k < size(windows) - 1), x -> x.at))"
-        ).alias("starts"),
-    )
-    covered = F.expr(f"aggregate(starts, struct(0L AS n, -{REPEAT_WINDOW} AS last), (s, at) -> struct(s.n + least({REPEAT_WINDOW}, at - s.last) AS n, at AS last), s -> s.n)")
-    return repeated.select(*counted.drop("codes").columns, "n_distinct", F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+    windows = counted.select("*", F.size(F.array_distinct("codes")).alias("n_distinct"), _window_codes().alias("windows"))
+    return windows.select(*counted.drop("codes").columns, "n_distinct", _repeated_words().alias("n_repeat_words"))
 
 
 def voted(measured: DataFrame) -> DataFrame:
