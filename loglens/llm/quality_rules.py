@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loglens.llm.storage import kept
 
 SYMBOLS = "#*$%&|<>"
+COMMON = r"""[\p{L}\s0-9.,;:'"()@/_+=?-]+"""  # letters, digits and marks of ordinary prose, addresses and numbers
 REPEAT_WINDOW = 5
 EM_ROUNDS = 12
 PRIOR_GOOD = 0.8
@@ -24,12 +25,12 @@ PRIOR_WEIGHT = 20.0
 BAD_FROM = {
     "symbols": ("n_symbols / word_chars", 0.04),
     "marks": ("n_marks / n_words", 0.5),
-    "repeats": ("n_repeat_words / n_words", 0.2),
+    "repeats": ("n_repeat_words / n_words", 0.25),
     "repeated_lines": ("n_dup_lines / n_lines", 0.5),
     "shouts": ("n_shouts / n_words", 0.1),
     "same_words": ("1 - n_distinct / least(n_words, 50 + n_words / 4)", 0.5),
 }
-GOOD_BELOW = {"plain_prose": ("greatest(n_marks / n_words, 10 * n_repeat_words / n_words)", 0.35)}
+GOOD_BELOW = {"plain_prose": ("greatest(n_marks / n_words, 10 * n_repeat_words / n_words)", 0.3)}
 RULES = [*BAD_FROM, *GOOD_BELOW]
 
 
@@ -67,7 +68,7 @@ def measured_texts(documents: DataFrame) -> DataFrame:
         "doc_id", "body",
         F.expr("filter(split(body, '[ \\\\x09-\\\\x0D]+'), w -> w <> '')").alias("words"),
         F.expr("filter(split(body, '\\n'), x -> x rlike '[^ \\\\x09-\\\\x0D]')").alias("lines"),
-        F.regexp_replace("body", r"[\p{L}\s]+", "").alias("marks"),
+        F.regexp_replace("body", COMMON, "").alias("marks"),
     )
     counted = split.select(
         "doc_id",
