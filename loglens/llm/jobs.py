@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens.llm.packing import pack_documents
 from loglens.llm.quality_rules import rule_verdicts
+from loglens.llm.repeated_passages import without_repeated_passages
 from loglens.llm.sharding import balanced_shards
 from loglens.llm.storage import read_table
 from loglens.llm.token_totals import TokenTotals, inserts
@@ -33,3 +35,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdicts of all documents by voting rules."""
     return rule_verdicts(read_table(spark, data_dir, "documents"))
+
+
+def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in repeated passages, and a digest of the others."""
+    cut = without_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    words = F.expr("filter(split(coalesce(document.text, ''), '[ \\\\x09-\\\\x0D]+'), w -> w <> '')")
+    left = cut.select("document.doc_id", "n_removed", words.alias("words"))
+    return left.select(
+        "doc_id", (F.size("words") + F.col("n_removed")).alias("n_words"), "n_removed",
+        F.sha2(F.concat_ws(" ", "words").cast("binary"), 256).alias("kept_sha256"),
+    )
