@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.llm.decontamination import benchmark_leaks
+from loglens.llm.ngram_join import near_copy_groups
 from loglens.llm.packing import pack_documents
 from loglens.llm.quality_rules import rule_verdicts
 from loglens.llm.repeated_passages import without_repeated_passages
@@ -46,3 +48,13 @@ def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.size("words") + F.col("n_removed")).alias("n_words"), "n_removed",
         F.sha2(F.concat_ws(" ", "words").cast("binary"), 256).alias("kept_sha256"),
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of all documents that are nearly equal by their four-word shingles."""
+    return near_copy_groups(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, and which."""
+    return benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
