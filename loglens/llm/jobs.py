@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from loglens.llm.decontamination import benchmark_leaks
 from loglens.llm.ngram_join import near_copy_groups
 from loglens.llm.packing import pack_documents
+from loglens.llm.passage_attention import fit_quality, quality_scores
 from loglens.llm.quality_rules import rule_verdicts
 from loglens.llm.repeated_passages import without_repeated_passages
 from loglens.llm.sharding import balanced_shards
-from loglens.llm.storage import read_table
+from loglens.llm.storage import fold, read_table
 from loglens.llm.token_totals import TokenTotals, inserts
 from loglens.llm.tokens import token_counts
+from loglens.llm.toxic_spans import fit_toxicity, toxicity_scores
 from loglens.sources.sinks import run_dir
 
+ACCEPTED_SCORE = 0.3
+
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 shards of nearly equal size."""
@@ -58,3 +62,20 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, and which."""
     return benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of all documents; a fifth of the labels stays unseen in training."""
+    documents, labels = read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "labels")
+    held_out = fold("doc_id", 5) == 0
+    scored = quality_scores(documents, fit_quality(documents, labels.where(~held_out)))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= ACCEPTED_SCORE).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity scores and spans of all documents; a quarter of the labels stays unseen in training."""
+    documents, labels = read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "labels")
+    held_out = fold("doc_id", 4) == 2
+    scored = toxicity_scores(documents, fit_toxicity(documents, labels.where(~held_out)))
+    score = F.col("toxicity.score")
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"), (score >= ACCEPTED_SCORE).cast("int").alias("predicted"), "toxicity.spans")

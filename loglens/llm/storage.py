@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens.sources.sinks import run_dir
 
@@ -23,3 +24,19 @@ def kept(df: DataFrame, step: str) -> DataFrame:
     path = run_dir(df.sparkSession, step)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def fold(key: str, folds: int) -> Column:
+    """A fold from 0 that depends on a key alone."""
+    return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds)).cast("int")
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """text and label (0 or 1) of at most `most` documents of each class, chosen by a hash of doc_id.
+
+    Only the chosen ids, of a bounded number, are sent to all tasks.
+    """
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id IS NOT NULL AND label IN (0, 1)").dropDuplicates(["doc_id"])
+    chosen = [known.where(F.col("label") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for c in (0, 1)]
+    texts = documents.select("doc_id", "text").where("text IS NOT NULL")
+    return texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "label")
