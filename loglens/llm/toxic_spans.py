@@ -21,22 +21,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.storage import labelled_sample
-from loglens.llm.words import mix, slices, split_words
+from loglens.llm.words import gram_codes, mix, slices, split_words, within_text, word_codes
 
 SAMPLE_PER_CLASS = 3000
 SAMPLE_CHARS = 20_000
-TABLE_BITS = 18
+LEAST_TEXTS = 4
 CHAIN_WORDS = 64
 BEGINNINGS = (4, 5)
 STEPS = 60
 BATCH_CHAINS = 2048
-LEAST_SURPRISE = 8.0
 _MARKS = ".,;:!?\"'()[]"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Feature buckets of each distinct word, the distinct word of each word, and offsets of texts.
+    """Feature codes of each distinct word, the distinct word of each word, and offsets of texts.
 
     Features are the word in lower case without outer marks, and its beginnings.
     """
@@ -45,8 +44,7 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     forms = pc.utf8_trim(pc.utf8_lower(coded.dictionary), characters=_MARKS)
     kinds = [forms, *(pc.utf8_slice_codeunits(forms, 0, n) for n in BEGINNINGS)]
     hashes = [pd.util.hash_array(k.to_numpy(zero_copy_only=False), categorize=False) if len(k) else np.zeros(0, np.uint64) for k in kinds]
-    buckets = [mix(h + np.uint64(i)) >> np.uint64(64 - TABLE_BITS) for i, h in enumerate(hashes)]
-    return np.stack(buckets, axis=1).astype(np.int32), coded.indices.to_numpy(), offsets
+    return np.stack([mix(h + np.uint64(i)) for i, h in enumerate(hashes)], axis=1), coded.indices.to_numpy(), offsets
 
 
 def chains(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,12 +61,18 @@ def chains(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class ToxicField:
     """Weights of features and tag changes, and the fit from word probabilities to a document score."""
 
-    emit: np.ndarray
+    known: np.ndarray  # codes of the features that have a weight, in order
+    emit: np.ndarray  # weights of these, after that of all others, which is 0
     bias: float
     change: np.ndarray  # 2 x 2: weight of going from a tag to a tag
     slope: float = 1.0
     shift: float = 0.0
 
+    def numbered(self, features: np.ndarray) -> np.ndarray:
+        """Place of each feature's weight; 0 for unknown ones."""
+        at = np.minimum(np.searchsorted(self.known, features), max(len(self.known) - 1, 0))
+        return np.where(self.known[at] == features, at + 1, 0) if len(self.known) else np.zeros(features.shape, np.int64)
+
     def tagged(self, emission: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability of toxic for every word of each chain, and the expected number of each tag change."""
         n, width = emission.shape
@@ -96,8 +100,8 @@ class ToxicField:
 
     def word_probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Probability of toxic for every word, and the offsets of texts."""
-        buckets, which, offsets = word_features(texts)
-        emission = self.emit[buckets].sum(axis=1) + self.bias
+        features, which, offsets = word_features(texts)
+        emission = self.emit[self.numbered(features)].sum(axis=1) + self.bias
         first, length = chains(offsets)
         at = np.minimum(first[:, None] + np.arange(CHAIN_WORDS), max(len(which) - 1, 0))
         found = np.zeros(len(which))
@@ -119,45 +123,73 @@ def strength(toxic: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.log(np.maximum(total[offsets[1:]] - total[offsets[:-1]], 0) + 1e-2)
 
 
-def toxic_features(buckets: np.ndarray, text: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """Which feature buckets are 20 times as common in toxic documents as in clean ones, and hardly by chance.
+def unlike(texts: pa.Array, keys: int = 4) -> np.ndarray:
+    """Places of texts that are no near copies of earlier ones, as far as `keys` min-hashes of four-word runs tell.
 
-    Chance is judged by the log-likelihood ratio against one rate for both classes.
+    Copies of one toxic text would make all of its words look toxic.
+    """
+    codes, offsets = word_codes(texts)
+    at, text = within_text(offsets, 4)
+    grams = gram_codes(codes, 4)[at]
+    first = np.flatnonzero(np.diff(text, prepend=-1))
+    copied = np.zeros(len(texts), bool)
+    for k in range(keys if len(first) else 0):
+        least = np.minimum.reduceat(mix(grams ^ np.uint64(k + 1)), first)
+        again = np.ones(len(first), bool)
+        again[np.unique(least, return_index=True)[1]] = False
+        copied[text[first[again]]] = True
+    return np.flatnonzero(~copied)
+
+
+def texts_with(features: np.ndarray, text: np.ndarray, label: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """In how many clean and toxic texts each of `count` numbered features occurs."""
+    pairs = np.unique(np.repeat(text, features.shape[1]).astype(np.int64) << 32 | features.ravel())
+    return tuple(np.bincount((pairs & 0xFFFFFFFF)[label[pairs >> 32] == c], minlength=count) for c in (0, 1))
+
+
+def telling(clean: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """Which features are 20 times as common in toxic texts as in clean ones, and hardly by chance.
+
+    Chance is judged by the log-likelihood ratio against one rate for both classes, which has
+    to outweigh how many features are tried.
     """
-    pairs = np.unique(np.repeat(text, buckets.shape[1]).astype(np.int64) << 32 | buckets.ravel())
-    held = lambda c: np.bincount((pairs & 0xFFFFFFFF)[label[pairs >> 32] == c], minlength=1 << TABLE_BITS)
-    toxic, clean, share = held(1), held(0), np.clip(label.mean(), 1e-6, 1 - 1e-6)
+    share = min(max(share, 1e-6), 1 - 1e-6)
     both = np.maximum(toxic + clean, 1)
     surprise = toxic * np.log(np.maximum(toxic, 1) / both / share) + clean * np.log(np.maximum(clean, 1) / both / (1 - share))
-    return (toxic * (1 - share) >= 20 * (clean + 0.1) * share) & (surprise >= LEAST_SURPRISE)
+    return (toxic * (1 - share) >= 20 * (clean + 0.1) * share) & (surprise >= np.log(max((both >= LEAST_TEXTS).sum(), 2)))
 
 
 def trained(texts: pa.Array, label: np.ndarray, seed: int = 7) -> ToxicField:
     """Label the words of labelled documents, fit the field to them, and then its document scores."""
     distinct, which, offsets = word_features(texts)
-    buckets = distinct[which]
     text = np.repeat(np.arange(len(label)), np.diff(offsets))
-    marked = toxic_features(buckets, text, label)[buckets].any(axis=1) & (label[text] == 1)
-    field = ToxicField(np.zeros(1 << TABLE_BITS), -3.0, np.zeros((2, 2)))
+    every, number = np.unique(distinct, return_inverse=True)
+    clean, toxic = texts_with(number.reshape(distinct.shape)[which], text, label, len(every))
+    common = clean + toxic >= LEAST_TEXTS
+    field = ToxicField(every[common], np.zeros(common.sum() + 1), -3.0, np.zeros((2, 2)))
+    numbered = field.numbered(distinct)[which]
+    marks = np.append(False, telling(clean, toxic, label.mean())[common])
+    marked = marks[numbered].any(axis=1) & (label[text] == 1)
     first, length = chains(offsets)
     rng = np.random.default_rng(seed)
-    square = {"emit": np.zeros(1 << TABLE_BITS), "bias": 0.0, "change": np.zeros((2, 2))}
+    square = {"emit": np.zeros_like(field.emit), "bias": 0.0, "change": np.zeros((2, 2))}
     for _ in range(STEPS if len(first) else 0):
         chosen = rng.choice(len(first), min(BATCH_CHAINS, len(first)), replace=False)
         at = np.minimum(first[chosen, None] + np.arange(CHAIN_WORDS), len(which) - 1)
         inside = np.arange(CHAIN_WORDS) < length[chosen, None]
-        toxic, changes = field.tagged(field.emit[buckets[at]].sum(axis=2) + field.bias, length[chosen])
+        toxic, changes = field.tagged(field.emit[numbered[at]].sum(axis=2) + field.bias, length[chosen])
         truth = marked[at] & inside
         tags, follows = truth.astype(int), inside[:, 1:]
         seen = np.bincount((2 * tags[:, :-1] + tags[:, 1:])[follows], minlength=4).reshape(2, 2)
         wrong = (truth - toxic) * inside
         slopes = {
-            "emit": np.bincount(buckets[at].ravel(), np.repeat(wrong.ravel(), buckets.shape[1]), minlength=1 << TABLE_BITS) - 0.01 * field.emit,
+            "emit": np.bincount(numbered[at].ravel(), np.repeat(wrong.ravel(), numbered.shape[-1]), minlength=len(field.emit)) - 0.01 * field.emit,
             "bias": wrong.sum(), "change": seen - changes - 0.01 * field.change,
         }
         for name, slope in slopes.items():
             square[name] = square[name] + slope**2
             setattr(field, name, getattr(field, name) + 0.5 * slope / (np.sqrt(square[name]) + 1e-6))
+        field.emit[0] = 0
     toxic, offsets = field.word_probabilities(texts)
     x = strength(toxic, offsets)
     for _ in range(500):
@@ -168,10 +200,17 @@ def trained(texts: pa.Array, label: np.ndarray, seed: int = 7) -> ToxicField:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", most: int = SAMPLE_PER_CLASS) -> ToxicField | None:
-    """Train on at most `most` labelled documents of each class, of at most 20,000 characters each; None without any."""
+    """Train on at most `most` labelled documents of each class, of at most 20,000 characters each; None without any.
+
+    Near copies within this sample are left out.
+    """
     short = documents.where(F.length("text") <= SAMPLE_CHARS)
     found = labelled_sample(short, labels, label, most).toArrow()
-    return trained(found["text"].combine_chunks(), found["label"].to_numpy()) if len(found) else None
+    if not len(found):
+        return None
+    texts = found["text"].combine_chunks()
+    chosen = unlike(texts)
+    return trained(texts.take(pa.array(chosen)), found["label"].to_numpy()[chosen])
 
 
 def toxicity_scores(documents: DataFrame, field: ToxicField | None) -> DataFrame:
