@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 from loglens.functions.text import _col
 
 # An optionally signed run of ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# The dotted log date, year.month.day with one- or two-digit month and day.
-DATE_PATTERN = r"^[0-9]{4}\.[0-9]{1,2}\.[0-9]{1,2}$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+# The dotted log date, year.month.day from year 1 on, with one- or two-digit month and day.
+DATE_PATTERN = r"^(?!0000)[0-9]{4}\.[0-9]{1,2}\.[0-9]{1,2}\z"
 # The wall-clock stamp year-month-day-hour.minute.second.fraction.
 TIMESTAMP_PATTERN = (
-    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}-[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{1,6}$"
+    r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}-[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{1,6}\z"
 )
 
 
 _TIMESTAMP_GROUPS = (
-    r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})-([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{1,6})$"
+    r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})-([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{1,6})\z"
 )
 
 

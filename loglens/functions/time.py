@@ -43,7 +43,8 @@ def epoch_utc_date(epoch: Column | str) -> Column:
     null.
     """
     e = _col(epoch)
-    days = (e - F.pmod(e, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)
+    steps = F.shiftright(e, 7)  # a day is 675 steps of 128 seconds; no step of this can overflow
+    days = (steps - F.pmod(steps, F.lit(SECONDS_PER_DAY >> 7))) / F.lit(SECONDS_PER_DAY >> 7)
     return F.date_from_unix_date(days.try_cast("int"))
 
 

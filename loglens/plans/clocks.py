@@ -34,13 +34,16 @@ def epoch_to_utc_date(entries: DataFrame) -> DataFrame:
 
 
 def epoch_clock_mismatch(entries: DataFrame, offsets: list[int] | None = None) -> DataFrame:
-    """Entries whose epoch minus wall-clock seconds is not one of the site offsets."""
+    """Entries whose epoch minus wall-clock seconds is not one of the site offsets.
+
+    The difference is null where it exceeds 64 bits.
+    """
     offsets = offsets or SITE_OFFSETS_S
     both = entries.where(F.col("epoch_s").isNotNull() & F.col("local_ts").isNotNull())
     rows = both.select(
         "line_id", "node", "local_ts", "epoch_s",
-        (F.col("epoch_s") - wall_seconds("local_ts")).alias("offset_s"),
-    ).where(~F.col("offset_s").isin(offsets))
+        F.try_subtract(F.col("epoch_s"), wall_seconds("local_ts")).alias("offset_s"),
+    ).where(F.col("offset_s").isNull() | ~F.col("offset_s").isin(offsets))
     return distinct_lines(rows)
 
 

@@ -291,12 +291,13 @@ def partitioned_entry_table(spark: SparkSession, data_dir: str, out_dir: str | N
     """Write entries partitioned by log_date (null dates in their own partition).
 
     The result describes the written table: entries per partition, counted
-    from the files' partition values.
+    from the files' partition values. A large day is split over several tasks
+    and files.
     """
     path = run_dir(spark, "partitioned_entry_table", out_dir)
     entries = structure(tables.log_lines(spark, data_dir))
-    entries.repartition("log_date").write.partitionBy("log_date").parquet(path)
-    written = spark.read.parquet(path)
+    entries.hint("rebalance", "log_date").write.partitionBy("log_date").parquet(path)
+    written = spark.read.schema(entries.schema).parquet(path)
     return written.groupBy("log_date").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -16,15 +16,10 @@ FROM {view}
 WHERE level = :level AND instr(message, :phrase) > 0
 """
 
-# Latest date of entries of a level whose message contains a phrase; one row,
-# null when none match.  The filter sits in a derived table, as ad hoc
-# queries often write it; Spark flattens it.
+# Latest date of entries of a level whose message contains a phrase; one row, null when none match.
 LATEST_FAULT_SQL = """
-SELECT max(log_date) AS latest_date
-FROM (
-    SELECT log_date FROM {view}
-    WHERE level = :level AND instr(message, :phrase) > 0
-) AS matching
+SELECT max(log_date) FILTER (WHERE level = :level AND contains(message, :phrase)) AS latest_date
+FROM {view}
 """
 
 

@@ -39,6 +39,7 @@ ON_TIME_S = 2 * 3600
 WATERMARK_DELAY = "3 hours"
 # Event-time column: the wall clock as an instant (see ``wall_instant``).
 EVENT = "_event"
+ARRIVAL = "_arrival"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +58,14 @@ def on_time(entries: DataFrame, within_s: int = ON_TIME_S) -> DataFrame:
 
 
 def _windowed_entries(lines: DataFrame) -> DataFrame:
-    """On-time entries, watermarked on the wall clock, each line once."""
+    """On-time entries, each line once.
+
+    The watermark follows the arrival time, which the collector sets. A line whose own
+    clock is far ahead would push a watermark on the wall clock past all later lines.
+    """
     entries = on_time(parse_lines(lines, keep=["received_at"]))
-    entries = entries.withColumn(EVENT, wall_instant("local_ts"))
-    return entries.withWatermark(EVENT, WATERMARK_DELAY).dropDuplicatesWithinWatermark(["line_id"])
+    entries = entries.withColumns({EVENT: wall_instant("local_ts"), ARRIVAL: wall_instant("received_at")})
+    return entries.withWatermark(ARRIVAL, WATERMARK_DELAY).dropDuplicatesWithinWatermark(["line_id"])
 
 
 def incremental_ingest_with_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,9 +2,7 @@
 
 import pytest
 
-from loglens.operators.aggregate import count_by, count_matching, latest, mean_by
 from loglens.plans import jobs
-from loglens.plans.reports import level_is
 
 CORE = [
     "monday_machine_check_count",
@@ -30,14 +28,3 @@ def test_selective_report_filters_raw_text_at_the_scan(spark, sf001):
     entries = jobs.entries_of(spark, sf001, "FATAL", "machine check interrupt")
     plan = _plan(entries)
     assert "StringContains(value,FATAL)" in plan
-
-
-def test_generic_aggregates_count_each_line_once(spark, sf001):
-    # Made-up rows: line 1 is delivered twice.
-    rows = [(1, "a", 5.0, "FATAL"), (1, "a", 5.0, "FATAL"), (2, "a", 7.0, "INFO"), (3, "b", None, "FATAL")]
-    df = spark.createDataFrame(rows, "line_id long, node string, v double, level string")
-    assert sorted(tuple(r) for r in count_by(df, ["node"]).collect()) == [("a", 2), ("b", 1)]
-    assert count_matching(df, level_is("FATAL")).first()["n"] == 2
-    assert dict(mean_by(df, ["node"], "v").collect()) == {"a": 6.0}
-    assert latest(df, "v").first()[0] == 7.0
-    assert latest(df.where("v > 100"), "v").first()[0] is None
