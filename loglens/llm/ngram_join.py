@@ -15,15 +15,14 @@ any pair is listed. No link between different groups is lost.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.storage import kept
+from loglens.llm.storage import Scratch, kept, likely_in
 from loglens.llm.words import gram_codes, mix, slices, word_codes
 from loglens.operators.components import component_labels
 
@@ -31,7 +30,6 @@ GRAM_WORDS = 4
 SIMILARITY = 85  # per cent
 COUNT_BITS = 18
 FRAGMENT_BITS = 3
-FILTER_BITS = 23
 
 
 def shingle_sets(texts: pa.Array, size: int = GRAM_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -116,12 +114,12 @@ def _fragments(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(cut, "id long, fragment int, codes array<long>")
 
 
-def _fragments_of(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: int) -> DataFrame:
+def _fragments_of(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: int, scratch: Scratch) -> DataFrame:
     """Fragments of the sets in `pairs`, each from the text of one document that has the set."""
     wanted = nodes.select("id", "sample.*").join(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "id")
     likely = documents.where(likely_in(wanted.select("text_code"))("text_code"))
     texts = likely.join(wanted, likely.doc_id.eqNullSafe(wanted.doc_id) & (likely.text_code == wanted.text_code)).select("id", "text")
-    return kept(_fragments(texts, size), "gram-fragments")
+    return scratch.kept(_fragments(texts, size), "gram-fragments")
 
 
 def _linked(pairs: DataFrame, fragments: DataFrame, similarity: int) -> DataFrame:
@@ -140,49 +138,33 @@ def _components(links: DataFrame) -> DataFrame:
     return component_labels(edges, "id", "hub")
 
 
-def likely_in(keys: DataFrame) -> Callable[[str], Column]:
-    """A test for a column that holds for all values of the one column of `keys`, and for few others.
-
-    It looks values up by hash in a table of 2^23 bits, whatever the number of keys, so that
-    most rows without a partner stay out of the shuffle for an exact join that follows.
-    """
-    place = lambda column: F.pmod(F.xxhash64(column), F.lit(1 << FILTER_BITS)).cast("int")
-    table = np.zeros(1 << FILTER_BITS, bool)
-    table[keys.select(place(keys.columns[0]).alias("place")).distinct().toArrow()["place"].to_numpy()] = True
-    packed = np.packbits(table, bitorder="little")
-
-    @F.pandas_udf("boolean")
-    def held(places: pd.Series) -> pd.Series:
-        at = places.to_numpy()
-        return pd.Series((packed[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
-
-    return lambda column: held(place(column))
-
-
 def similar_sets(nodes: DataFrame, documents: DataFrame, size: int, similarity: int) -> DataFrame:
     """All links that hold the groups of similar sets together: pairs of ids a and b."""
+    scratch = Scratch(nodes.sparkSession)
     indexed = nodes.select("id", F.col("n_shingles").alias("n"), F.posexplode("first").alias("at", "gram"))
     held = indexed.groupBy("gram").agg(F.count("*").alias("sets"), F.min(F.struct("at", "id", "n")).alias("lead")).where("sets > 1")
-    held = kept(held.select("gram", "lead"), "held-grams")
-    shared = kept(indexed.where(likely_in(held.select("gram"))("gram")).join(held, "gram"), "shared-grams")
+    held = scratch.kept(held.select("gram", "lead"), "held-grams")
+    shared = scratch.kept(indexed.where(likely_in(held.select("gram"))("gram")).join(held, "gram"), "shared-grams")
 
     enough = lambda n_a, at_a, n_b, at_b: (100 + similarity) * F.least(F.col(n_a) - F.col(at_a), F.col(n_b) - F.col(at_b)) >= similarity * (F.col(n_a) + F.col(n_b))
     votes = shared.where((F.col("id") != F.col("lead.id")) & enough("n", "at", "lead.n", "lead.at")).groupBy("id", "n", "lead.id", "lead.n").agg(F.count("*").alias("votes"))
     votes = votes.toDF("a", "n_a", "b", "n_b", "votes")
-    nearest = kept(votes.groupBy("a", "n_a").agg(F.max_by(F.struct("b", "n_b"), F.struct("votes", -F.col("b"))).alias("hub")).select("a", "n_a", "hub.*"), "hub-pairs")
-    near = kept(_linked(nearest, _fragments_of(nearest, nodes, documents, size), similarity), "hub-links")
+    nearest = scratch.kept(votes.groupBy("a", "n_a").agg(F.max_by(F.struct("b", "n_b"), F.struct("votes", -F.col("b"))).alias("hub")).select("a", "n_a", "hub.*"), "hub-pairs")
+    near = scratch.kept(_linked(nearest, _fragments_of(nearest, nodes, documents, size, scratch), similarity), "hub-links")
 
     labelled = shared.drop("lead").join(_components(near), "id", "left").withColumn("label", F.coalesce("label", "id"))
     mixed = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("gram")
-    open_ = kept(labelled.join(mixed, "gram"), "open-grams")
+    open_ = scratch.kept(labelled.join(mixed, "gram"), "open-grams")
     classes = open_.select("gram", "label", "n", "at").distinct()
     x, y = (classes.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("label", "n", "at"))) for side in "ab")
     close = x.join(y, "gram").where((F.col("label_a") < F.col("label_b")) & enough("n_a", "at_a", "n_b", "at_b"))
     for side in "ab":
         members = open_.select("gram", F.col("id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("label", "n", "at")))
         close = close.join(members, ["gram", f"label_{side}", f"n_{side}", f"at_{side}"])
-    pairs = kept(close.select("a", "b", "n_a", "n_b").distinct(), "open-pairs")
-    return near.union(_linked(pairs, _fragments_of(pairs, nodes, documents, size), similarity))
+    pairs = scratch.kept(close.select("a", "b", "n_a", "n_b").distinct(), "open-pairs")
+    links = kept(near.union(_linked(pairs, _fragments_of(pairs, nodes, documents, size, scratch), similarity)), "set-links")
+    scratch.clear()
+    return links
 
 
 def near_copy_groups(documents: DataFrame, size: int = GRAM_WORDS, similarity: int = SIMILARITY) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.storage import kept
+from loglens.llm.storage import Scratch, kept, likely_in
 from loglens.llm.words import gram_codes, mix, slices, within_text, word_codes
 
 WINDOW = 35
@@ -83,8 +83,11 @@ def _reference_blocks(texts: DataFrame, window: int) -> DataFrame:
 def copied_windows(blocks: DataFrame) -> DataFrame:
     """For each text with copied windows: text_code and found, the start of each block with a bit for each copied window."""
     anchors = blocks.groupBy("anchor").agg(F.count("*").alias("n"), F.min("code").alias("low"), F.max("code").alias("high"), F.max("inner").alias("inner"))
+    scratch = Scratch(blocks.sparkSession)
     live = anchors.where("n > 1 OR inner").select("anchor", F.expr("n > 1 AND low = high").alias("alike"))
-    shared = kept(blocks.drop("inner").join(live, "anchor"), "shared-blocks")
+    live = scratch.kept(live, "shared-anchors")
+    likely = blocks.drop("inner").where(likely_in(live.select("anchor"))("anchor"))
+    shared = scratch.kept(likely.join(live, "anchor"), "shared-blocks")
     whole = shared.where("alike").select("text_code", "start", F.expr("shiftleft(1L, size(windows)) - 1").alias("found"))
 
     distinct = shared.where("NOT alike").groupBy("anchor", "code", "windows").agg(F.count("*").alias("n"))
@@ -94,7 +97,10 @@ def copied_windows(blocks: DataFrame) -> DataFrame:
     border = shared.where("NOT alike").join(bits, ["anchor", "code"]).select("text_code", "start", "found")
 
     once = whole.unionByName(border).groupBy("text_code", "start").agg(F.bit_or("found").alias("found"))  # equal texts agree
-    return once.groupBy("text_code").agg(F.collect_list(F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("found"))).alias("found"))
+    found = once.groupBy("text_code").agg(F.collect_list(F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("found"))).alias("found"))
+    found = kept(found, "copied-windows")
+    scratch.clear()
+    return found
 
 
 def factors(found: np.ndarray, window: int = WINDOW) -> list[tuple[int, int]]:
@@ -119,7 +125,9 @@ def without_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Dat
     """
     keyed = documents.select(F.struct("*").alias("document"), F.xxhash64("text").alias("text_code"))
     texts = keyed.select("text_code", F.col("document.text").alias("text"))
-    found = copied_windows(kept(_reference_blocks(texts, window), "reference-blocks"))
+    scratch = Scratch(documents.sparkSession)
+    found = copied_windows(scratch.kept(_reference_blocks(texts, window), "reference-blocks"))
+    scratch.clear()
 
     @F.pandas_udf("text string, n_removed long")
     def cut(text: pd.Series, found: pd.Series) -> pd.DataFrame:
