@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import PurePath
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from loglens.llm.words import slices, split_words
 
 TOKENIZER = "word_bpe_49k.json"
+KNOWN_WORDS = 300_000
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -21,7 +23,7 @@ def tokenizer_path(path: str | None = None) -> str:
 
 
 class WordTokenizer:
-    """Encodes texts word by word, each distinct word of a slice once.
+    """Encodes texts word by word, and remembers the ids of up to 300,000 words.
 
     That gives the ids of whole texts because this kind of tokenizer drops white space and
     never joins characters across it.
@@ -32,14 +34,22 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._known: dict[str, list[int]] = {}
+
+    def _ids(self, words: list[str]) -> list[list[int]]:
+        if len(self._known) > KNOWN_WORDS:
+            self._known.clear()
+        new = [w for w in words if w not in self._known]
+        self._known.update(zip(new, (e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        return [self._known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the offset of each text's first id (one more than texts)."""
         words, word_offsets = split_words(texts)
         coded = words.dictionary_encode()
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
+        found = self._ids(coded.dictionary.to_pylist())
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for each in found for i in each), np.uint32, int(sizes.sum()))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
         which = coded.indices.to_numpy()
         counts = sizes[which]
         ends = np.concatenate(([0], np.cumsum(counts)))
