@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.storage import kept
-from loglens.llm.tokens import WordTokenizer, tokenizer_path
+from loglens.llm.tokens import loaded, tokenizer_path
 from loglens.llm.words import slices
 
 SEQUENCE_TOKENS = 4096
@@ -41,7 +41,7 @@ def token_pieces(documents: DataFrame, path: str | None = None, capacity: int =
     kinds = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(path)
+        tokenizer = loaded(path)
         end = np.array([END_ID], np.uint32)
         for batch in batches:
             for part in slices(batch, "text"):

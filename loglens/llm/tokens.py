@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import PurePath
 
@@ -58,6 +59,12 @@ class WordTokenizer:
         return ids[take], ends[word_offsets]
 
 
+@lru_cache(maxsize=1)
+def loaded(path: str) -> WordTokenizer:
+    """The tokenizer of a file, kept with its known words for a worker's next tasks."""
+    return WordTokenizer(path)
+
+
 def token_counts(documents: DataFrame, path: str | None = None) -> DataFrame:
     """doc_id, source, lang, tokenizer and the number of tokens of every document; a null text has none."""
     path = tokenizer_path(path)
@@ -65,7 +72,7 @@ def token_counts(documents: DataFrame, path: str | None = None) -> DataFrame:
     kinds = pa.schema([("doc_id", pa.int64()), ("source", pa.string()), ("lang", pa.string()), ("tokenizer", pa.string()), ("tokens", pa.int64())])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(path)
+        tokenizer = loaded(path)
         for batch in batches:
             for part in slices(batch, "text"):
                 tokens = np.diff(tokenizer.encode(part.column("text"))[1])
