@@ -98,8 +98,14 @@ def _sketches(documents: DataFrame, size: int, similarity: int) -> DataFrame:
 
 
 def _fragments(texts: DataFrame, size: int) -> DataFrame:
-    """The n-gram codes of each set, cut into fragments of the code range: id, fragment, codes."""
-    kinds = pa.schema([("id", pa.int64()), ("fragment", pa.int32()), ("codes", pa.list_(pa.int64()))])
+    """The n-gram codes of each text's set, cut into fragments of the code range.
+
+    Returns fragment and codes beside the other columns of `texts`, which are all long. The
+    fragment holds the first bits of a code, so the next 32 are enough to tell codes apart
+    within the two sets of a pair.
+    """
+    names = [c for c in texts.columns if c != "text"]
+    kinds = pa.schema([(c, pa.int64()) for c in names] + [("fragment", pa.int32()), ("codes", pa.list_(pa.int32()))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,26 +113,30 @@ def _fragments(texts: DataFrame, size: int) -> DataFrame:
                 codes, text = shingle_sets(part.column("text"), size)
                 group = (text << FRAGMENT_BITS) + (codes >> np.uint64(64 - FRAGMENT_BITS)).astype(np.int64)
                 first = np.flatnonzero(np.diff(group, prepend=-1))
-                lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(codes)), pa.int32()), pa.array(codes.view(np.int64)))
-                ids = part.column("id").take(pa.array(group[first] >> FRAGMENT_BITS))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(group[first] & ((1 << FRAGMENT_BITS) - 1), pa.int32()), lists], schema=kinds)
+                short = (codes >> np.uint64(32 - FRAGMENT_BITS)).astype(np.uint32).view(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(codes)), pa.int32()), pa.array(short))
+                rows = pa.array(group[first] >> FRAGMENT_BITS)
+                fragment = pa.array(group[first] & ((1 << FRAGMENT_BITS) - 1), pa.int32())
+                yield pa.RecordBatch.from_arrays([*(part.column(c).take(rows) for c in names), fragment, lists], schema=kinds)
 
-    return texts.mapInArrow(cut, "id long, fragment int, codes array<long>")
+    return texts.mapInArrow(cut, ", ".join(f"{c} long" for c in names) + ", fragment int, codes array<int>")
 
 
-def _fragments_of(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: int, scratch: Scratch) -> DataFrame:
-    """Fragments of the sets in `pairs`, each from the text of one document that has the set."""
-    wanted = nodes.select("id", "sample.*").join(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "id")
+def _with_texts(rows: DataFrame, side: str, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """`rows` with the text of one document that has the set whose id is in column `side`."""
+    wanted = rows.join(nodes.select(F.col("id").alias(side), "sample.*"), side)
     likely = documents.where(likely_in(wanted.select("text_code"))("text_code"))
-    texts = likely.join(wanted, likely.doc_id.eqNullSafe(wanted.doc_id) & (likely.text_code == wanted.text_code)).select("id", "text")
-    return scratch.kept(_fragments(texts, size), "gram-fragments")
+    return likely.join(wanted, likely.doc_id.eqNullSafe(wanted.doc_id) & (likely.text_code == wanted.text_code)).select(*rows.columns, "text")
+
 
+def _linked(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: int, similarity: int) -> DataFrame:
+    """The pairs (a, b, with set sizes n_a and n_b) whose summed partial overlaps make them similar enough.
 
-def _linked(pairs: DataFrame, fragments: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (a, b, with set sizes n_a and n_b) whose summed partial overlaps make them similar enough."""
-    left = fragments.select(F.col("id").alias("a"), "fragment", F.col("codes").alias("codes_a"))
-    right = fragments.select(F.col("id").alias("b"), "fragment", F.col("codes").alias("codes_b"))
-    partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("codes_a", "codes_b")).alias("common"))
+    Texts meet their pairs before they are cut, so the far larger fragments move only once.
+    """
+    left = _fragments(_with_texts(pairs, "a", nodes, documents), size).withColumnRenamed("codes", "codes_a")
+    right = _fragments(_with_texts(pairs.select("b").distinct(), "b", nodes, documents), size).withColumnRenamed("codes", "codes_b")
+    partial = left.join(right, ["b", "fragment"]).select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("codes_a", "codes_b")).alias("common"))
     once = partial.groupBy("a", "b", "n_a", "n_b", "fragment").agg(F.max("common").alias("common"))  # repeated rows repeat fragments
     summed = once.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
     return summed.where(100 * F.col("common") >= similarity * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
@@ -150,7 +160,7 @@ def similar_sets(nodes: DataFrame, documents: DataFrame, size: int, similarity:
     votes = shared.where((F.col("id") != F.col("lead.id")) & enough("n", "at", "lead.n", "lead.at")).groupBy("id", "n", "lead.id", "lead.n").agg(F.count("*").alias("votes"))
     votes = votes.toDF("a", "n_a", "b", "n_b", "votes")
     nearest = scratch.kept(votes.groupBy("a", "n_a").agg(F.max_by(F.struct("b", "n_b"), F.struct("votes", -F.col("b"))).alias("hub")).select("a", "n_a", "hub.*"), "hub-pairs")
-    near = scratch.kept(_linked(nearest, _fragments_of(nearest, nodes, documents, size, scratch), similarity), "hub-links")
+    near = scratch.kept(_linked(nearest, nodes, documents, size, similarity), "hub-links")
 
     labelled = shared.drop("lead").join(_components(near), "id", "left").withColumn("label", F.coalesce("label", "id"))
     mixed = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("gram")
@@ -162,7 +172,7 @@ def similar_sets(nodes: DataFrame, documents: DataFrame, size: int, similarity:
         members = open_.select("gram", F.col("id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("label", "n", "at")))
         close = close.join(members, ["gram", f"label_{side}", f"n_{side}", f"at_{side}"])
     pairs = scratch.kept(close.select("a", "b", "n_a", "n_b").distinct(), "open-pairs")
-    links = kept(near.union(_linked(pairs, _fragments_of(pairs, nodes, documents, size, scratch), similarity)), "set-links")
+    links = kept(near.union(_linked(pairs, nodes, documents, size, similarity)), "set-links")
     scratch.clear()
     return links
 
@@ -177,12 +187,16 @@ def near_copy_groups(documents: DataFrame, size: int = GRAM_WORDS, similarity: i
     its whole group has none. Other columns are ignored; an empty table gives an empty result.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_code"))
-    sketches = kept(_sketches(texts, size, similarity), "gram-sketches")
+    scratch, nodes_scratch = Scratch(documents.sparkSession), Scratch(documents.sparkSession)
+    sketches = scratch.kept(_sketches(texts, size, similarity), "gram-sketches")
     sets = sketches.where("n_shingles > 0").groupBy("set_code", "n_shingles").agg(F.min(F.struct("doc_id", "text_code")).alias("sample"), F.min("doc_id").alias("least"), F.first("first").alias("first"))
-    nodes = kept(sets.withColumn("id", F.monotonically_increasing_id()), "gram-sets")
+    nodes = nodes_scratch.kept(sets.withColumn("id", F.monotonically_increasing_id()), "gram-sets")
+    rows = kept(sketches.drop("first"), "document-sets")
+    scratch.clear()
     labels = nodes.select("id", "set_code", "least").join(_components(similar_sets(nodes, texts, size, similarity)), "id", "left").withColumn("label", F.coalesce("label", "id"))
     least = labels.groupBy("label").agg(F.min("least").alias("component_id"))
-    groups = labels.join(least, "label").select("set_code", "component_id")
-    found = sketches.select("doc_id", "n_shingles", "set_code", "text_code").join(groups, "set_code", "left")
+    groups = kept(labels.join(least, "label").select("set_code", "component_id"), "set-groups")
+    nodes_scratch.clear()
+    found = rows.join(groups, "set_code", "left")
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return found.select("doc_id", "n_shingles", alone.alias("component_id"), "text_code")
