@@ -86,8 +86,27 @@ def sessions(
     gap_s: int,
     bucket_s: int = 60,
 ) -> DataFrame:
-    """One row per session: keys, ``start``, ``end`` and ``n`` events."""
-    starts = session_starts(df, keys, ts, gap_s, bucket_s)
-    return starts.groupBy(*keys, F.col("session_start").alias("start")).agg(
+    """One row per session: keys, ``start``, ``end`` and ``n`` events.
+
+    Each bucket is reduced to its pieces of sessions first.  Only the pieces of
+    a key, never its events, then meet in one window that joins neighbours.
+    """
+    keys, b = list(keys), "_bucket"
+    in_bucket = Window.partitionBy(*keys, b).orderBy(ts)
+    prev = F.lag(ts).over(in_bucket)
+    rows = df.select(*keys, ts, F.floor(wall_seconds(ts) / F.lit(bucket_s)).alias(b))
+    rows = rows.withColumn("_starts", F.when(prev.isNull() | _after(F.col(ts), prev, gap_s), F.col(ts)))
+    piece = F.max("_starts").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    pieces = rows.withColumn("_piece", piece).groupBy(*keys, b, "_piece").agg(
         F.max(ts).alias("end"), F.count(F.lit(1)).alias("n")
     )
+
+    over_pieces = Window.partitionBy(*keys).orderBy("_piece")
+    prev_end = F.lag("end").over(over_pieces)
+    pieces = pieces.withColumn(
+        "_starts", F.when(prev_end.isNull() | _after(F.col("_piece"), prev_end, gap_s), F.col("_piece"))
+    )
+    start = F.max("_starts").over(over_pieces.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return pieces.withColumn("start", start).groupBy(*keys, "start").agg(
+        F.max("end").alias("end"), F.sum("n").alias("n")
+    )

@@ -56,35 +56,69 @@ def structure_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_report(spark, path)
 
 
-def monday_machine_check_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    entries = entries_of(spark, data_dir, R.FATAL, R.MACHINE_CHECK)
-    return _saved(spark, R.weekday_fault_count(entries), "monday_machine_check_count", out_dir)
-
-
-def resynch_mean_by_weekday(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    entries = entries_of(spark, data_dir, R.RESYNCH, R.SECONDS_UNIT)
-    return _saved(spark, R.mean_duration_by_weekday(entries), "resynch_mean_by_weekday", out_dir)
-
-
-def busiest_hours_top5(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    report = R.busiest_hours(entries_of(spark, data_dir))
-    saved = _saved(spark, report, "busiest_hours_top5", out_dir)
+def monday_machine_check_count(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    weekday: str = R.WEEKDAY,
+    level: str = R.FATAL,
+    phrase: str = R.MACHINE_CHECK,
+) -> DataFrame:
+    """Save and return how many faults of a kind fell on a weekday."""
+    report = R.weekday_fault_count(entries_of(spark, data_dir, level, phrase), weekday, level, phrase)
+    return _saved(spark, report, "monday_machine_check_count", out_dir)
+
+
+def resynch_mean_by_weekday(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    phrase: str = R.RESYNCH,
+    unit: str = R.SECONDS_UNIT,
+) -> DataFrame:
+    """Save and return the mean duration that messages with ``phrase`` report, per weekday."""
+    report = R.mean_duration_by_weekday(entries_of(spark, data_dir, phrase, unit), phrase, unit)
+    return _saved(spark, report, "resynch_mean_by_weekday", out_dir)
+
+
+def busiest_hours_top5(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = R.TOP_HOURS
+) -> DataFrame:
+    """Save and return the ``k`` hours of the day with the most entries."""
+    saved = _saved(spark, R.busiest_hours(entries_of(spark, data_dir), k), "busiest_hours_top5", out_dir)
     return saved.orderBy(F.col("n").desc(), F.col("hour").asc())
 
 
-def least_kernrtsp_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    entries = entries_of(spark, data_dir, R.KERNRTSP)
-    return _saved(spark, R.least_alerting_nodes(entries), "least_kernrtsp_nodes", out_dir)
+def least_kernrtsp_nodes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, flag: str = R.KERNRTSP
+) -> DataFrame:
+    """Save and return the nodes with the fewest alerts of a kind, of those that have any."""
+    report = R.least_alerting_nodes(entries_of(spark, data_dir, flag), flag)
+    return _saved(spark, report, "least_kernrtsp_nodes", out_dir)
 
 
-def latest_prefix_error_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    entries = entries_of(spark, data_dir, R.FATAL, R.PREFIX_ERROR)
-    return _saved(spark, R.latest_fault_date(entries), "latest_prefix_error_date", out_dir)
+def latest_prefix_error_date(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    level: str = R.FATAL,
+    phrase: str = R.PREFIX_ERROR,
+) -> DataFrame:
+    """Save and return the last day on which a fault was logged."""
+    report = R.latest_fault_date(entries_of(spark, data_dir, level, phrase), level, phrase)
+    return _saved(spark, report, "latest_prefix_error_date", out_dir)
 
 
-def fatal_errors_by_node(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    entries = entries_of(spark, data_dir, R.FATAL)
-    return _saved(spark, R.errors_by_node(entries), "fatal_errors_by_node", out_dir)
+def fatal_errors_by_node(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    level: str = R.FATAL,
+    phrase: str = R.ERROR_WORD,
+) -> DataFrame:
+    """Save and return how many entries of ``level`` mention ``phrase``, in any case, per node."""
+    report = R.errors_by_node(entries_of(spark, data_dir, level), level, phrase)
+    return _saved(spark, report, "fatal_errors_by_node", out_dir)
 
 
 def count_matching_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,7 +393,16 @@ def sampled_hour_counts(spark: SparkSession, data_dir: str, fraction: float = 0.
     return A.sampled_hour_counts(parse_lines(sampled), fraction)
 
 
-def all_reports_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse the raw log once and write all six reports with their default parameters."""
+def all_reports_batch(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **questions: str | int
+) -> DataFrame:
+    """Parse the raw log once and write all six reports; ``questions`` are parameters of ``all_reports``."""
     root = run_dir(spark, "all_reports_batch", out_dir)
-    return all_reports(spark, tables.log_lines(spark, data_dir), root)
+    return all_reports(spark, tables.log_lines(spark, data_dir), root, **questions)
+
+
+def text_log_reports(
+    spark: SparkSession, paths: str | list[str], out_dir: str, **questions: str | int
+) -> DataFrame:
+    """Write all six reports on plain text log files below ``out_dir``."""
+    return all_reports(spark, tables.read_text_log(spark, paths), out_dir, **questions)

@@ -29,10 +29,11 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", single_file: bo
     """Save a report.
 
     Reports are small (one row per hour, weekday or node), so by default they
-    are written as one file, which also keeps an ordered report in order.
+    are written as one file.  The step before stays parallel: only its finished
+    rows move to the task that writes.  Top-k reports keep their rank order.
     Large outputs should pass ``single_file=False``.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("errorifexists").format(fmt).save(path)
     return path
 

@@ -28,3 +28,8 @@ def test_selective_report_filters_raw_text_at_the_scan(spark, sf001):
     entries = jobs.entries_of(spark, sf001, "FATAL", "machine check interrupt")
     plan = _plan(entries)
     assert "StringContains(value,FATAL)" in plan
+
+
+def test_bursts_parse_the_log_once(spark, sf001):
+    plan = _plan(jobs.node_alert_bursts(spark, sf001))
+    assert plan.count("FileScan parquet") == 1
