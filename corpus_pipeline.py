@@ -30,9 +30,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near copies, and all without words.
 
-    Rows that agree in doc_id and text are one document.
+    Near copies share at least 80 per cent of their five-word runs. Rows that agree in doc_id
+    and text are one document.
     """
-    groups = near_copy_groups(docs)
+    groups = near_copy_groups(docs, size=5, similarity=80)
     group = F.when(F.col("n_shingles") > 0, F.struct("component_id", F.lit(None).cast("long").alias("doc_id"))).otherwise(F.struct(F.lit(None).cast("long").alias("component_id"), "doc_id"))
     chosen = groups.groupBy(group.alias("group")).agg(F.min(F.struct("doc_id", "text_code")).alias("first")).select("first.*")
     rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_code"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from loglens.llm.decontamination import benchmark_leaks
 from loglens.llm.ngram_join import near_copy_groups
 from loglens.llm.packing import best_plan, pack_documents
@@ -139,6 +140,18 @@ def test_leaks_are_found_and_clean_texts_left(spark, nothing):
     assert benchmark_leaks(nothing, items).count() == 0
 
 
+def made_up_words(seed, n):
+    rng = random.Random(seed)
+    return [f"word{rng.randrange(10**6)}" for _ in range(n)]
+
+
+def test_pipeline_joins_copies_by_five_words(spark):
+    text = made_up_words(2, 50)
+    copy = [*text[:25], "changed", *text[26:]]  # similarity 0.80 by five words, 0.84 by four
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(copy))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()] == [1]
+
+
 def test_rules_count_and_judge(spark, documents, texts, nothing):
     found = {r.doc_id: r for r in rule_verdicts(documents).collect()}
     for i, text in enumerate(texts):
