@@ -34,8 +34,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     and text are one document.
     """
     groups = near_copy_groups(docs, size=5, similarity=80)
-    group = F.when(F.col("n_shingles") > 0, F.struct("component_id", F.lit(None).cast("long").alias("doc_id"))).otherwise(F.struct(F.lit(None).cast("long").alias("component_id"), "doc_id"))
-    chosen = groups.groupBy(group.alias("group")).agg(F.min(F.struct("doc_id", "text_code")).alias("first")).select("first.*")
+    own = F.when(F.col("group_id").isNull(), F.struct("doc_id", "text_code"))
+    chosen = groups.groupBy("group_id", own.alias("own")).agg(F.min(F.struct("doc_id", "text_code")).alias("first")).select("first.*")
     rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_code"))
     left = rows.join(chosen, rows.row_id.eqNullSafe(chosen.doc_id) & (rows.row_code == chosen.text_code), "left_semi")
     return left.dropDuplicates(["row_id", "row_code"]).select("document.*")

@@ -182,9 +182,10 @@ def near_copy_groups(documents: DataFrame, size: int = GRAM_WORDS, similarity: i
 
     Words are runs of non-blank characters with A-Z in lower case. Returns doc_id,
     n_shingles, the size of the document's set, component_id, the smallest doc_id that links
-    reach, and text_code, a hash of the text. Texts without words link with nothing. Rows that
-    repeat a doc_id are documents of their own; a null doc_id is never a component_id unless
-    its whole group has none. Other columns are ignored; an empty table gives an empty result.
+    reach, text_code, a hash of the text, and group_id, which tells groups apart whatever their
+    doc_ids are. Texts without words link with nothing and have no group_id. Rows that repeat a
+    doc_id are documents of their own; a null doc_id is never a component_id unless its whole
+    group has none. Other columns are ignored; an empty table gives an empty result.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_code"))
     scratch, nodes_scratch = Scratch(documents.sparkSession), Scratch(documents.sparkSession)
@@ -195,8 +196,8 @@ def near_copy_groups(documents: DataFrame, size: int = GRAM_WORDS, similarity: i
     scratch.clear()
     labels = nodes.select("id", "set_code", "least").join(_components(similar_sets(nodes, texts, size, similarity)), "id", "left").withColumn("label", F.coalesce("label", "id"))
     least = labels.groupBy("label").agg(F.min("least").alias("component_id"))
-    groups = kept(labels.join(least, "label").select("set_code", "component_id"), "set-groups")
+    groups = kept(labels.join(least, "label").select("set_code", "component_id", F.col("label").alias("group_id")), "set-groups")
     nodes_scratch.clear()
     found = rows.join(groups, "set_code", "left")
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return found.select("doc_id", "n_shingles", alone.alias("component_id"), "text_code")
+    return found.select("doc_id", "n_shingles", alone.alias("component_id"), "text_code", "group_id")

@@ -152,6 +152,14 @@ def test_pipeline_joins_copies_by_five_words(spark):
     assert [r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()] == [1]
 
 
+def test_pipeline_keeps_unlike_texts_with_null_and_repeated_ids(spark):
+    a, b, c, d = (" ".join(made_up_words(k, 60)) for k in range(4))
+    unlike = [(None, a), (None, b), (7, c), (7, d), (None, None), (None, ""), (7, " ")]
+    docs = spark.createDataFrame([*unlike, (None, a + " more"), (8, c + " more"), (7, d)], "doc_id long, text string")
+    left = [tuple(r) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert len(left) == len(unlike) and {(i, (t or "none").removesuffix(" more")) for i, t in left} == {(i, "none" if not t else t) for i, t in unlike}
+
+
 def test_rules_count_and_judge(spark, documents, texts, nothing):
     found = {r.doc_id: r for r in rule_verdicts(documents).collect()}
     for i, text in enumerate(texts):
