@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.decontamination import benchmark_leaks
+from loglens.llm.decontamination import similar_windows
 from loglens.llm.ngram_join import near_copy_groups
 from loglens.llm.packing import pack_documents
 from loglens.llm.passage_attention import fit_quality, quality_scores
@@ -49,8 +49,9 @@ def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaks, docs.doc_id.eqNullSafe(leaks.leaked), "left_anti")
+    found = similar_windows(docs, read_table(spark, sf_dir, "benchmark"))
+    leaks = found.select(F.col("doc_id").alias("leaked"), "text_code").distinct()
+    return docs.join(leaks, docs.doc_id.eqNullSafe(leaks.leaked) & (F.xxhash64(docs.text) == leaks.text_code), "left_anti")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -102,9 +102,9 @@ def possible_starts(hit: np.ndarray, grams: int, similarity: float = SIMILARITY)
 
 
 def document_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """doc_id, start, length, fingerprint and shingles of all windows that can be similar to an item."""
+    """doc_id, text_code (a hash of the text), start, length, fingerprint and shingles of all windows that can be similar to an item."""
     lengths, table = _shingle_table(items)
-    kinds = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), *_KINDS])
+    kinds = pa.schema([("doc_id", pa.int64()), ("text_code", pa.int64()), ("start", pa.int64()), *_KINDS])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,10 +122,10 @@ def document_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
                     starts, text = starts[inside], text[inside]
                     if len(starts):
                         prints, shingles = _rows(grams[width][starts[:, None] + np.arange(size)])
-                        ids = part.column("doc_id").take(pa.array(text)).cast(pa.int64())
-                        yield pa.RecordBatch.from_arrays([ids, pa.array(starts - offsets[text]), pa.array([length] * len(starts), pa.int32()), prints, shingles], schema=kinds)
+                        ids = [part.column(c).take(pa.array(text)).cast(pa.int64()) for c in ("doc_id", "text_code")]
+                        yield pa.RecordBatch.from_arrays([*ids, pa.array(starts - offsets[text]), pa.array([length] * len(starts), pa.int32()), prints, shingles], schema=kinds)
 
-    return documents.select("doc_id", "text").mapInArrow(found, f"doc_id long, start long, {_SHINGLE_COLUMNS}")
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_code")).mapInArrow(found, f"doc_id long, text_code long, start long, {_SHINGLE_COLUMNS}")
 
 
 def _blocks(windows: DataFrame) -> DataFrame:
@@ -135,6 +135,15 @@ def _blocks(windows: DataFrame) -> DataFrame:
     return windows.select("*", F.posexplode(F.array(*parts)).alias("block", "bits"))
 
 
+def similar_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """doc_id, text_code, start, item_id and similarity of windows that are similar to an item; a pair may come more than once."""
+    left = _blocks(document_windows(documents, items))
+    right = _blocks(item_windows(items)).select("item_id", "length", "block", "bits", F.col("fingerprint").alias("item_print"), F.col("shingles").alias("item_shingles"))
+    near = left.join(right, ["length", "block", "bits"]).where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+    common = F.size(F.array_intersect("shingles", "item_shingles"))
+    return near.withColumn("similarity", common / (F.size("shingles") + F.size("item_shingles") - common)).where(F.col("similarity") >= SIMILARITY)
+
+
 def benchmark_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item, with at least 0.8 of its five-word shingles in common.
 
@@ -144,10 +153,5 @@ def benchmark_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     rows that repeat a doc_id count as one document; other columns are ignored; an empty table
     on either side gives an empty result.
     """
-    left = _blocks(document_windows(documents, items))
-    right = _blocks(item_windows(items)).select("item_id", "length", "block", "bits", F.col("fingerprint").alias("item_print"), F.col("shingles").alias("item_shingles"))
-    near = left.join(right, ["length", "block", "bits"]).where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    common = F.size(F.array_intersect("shingles", "item_shingles"))
-    similar = near.withColumn("similarity", common / (F.size("shingles") + F.size("item_shingles") - common)).where(F.col("similarity") >= SIMILARITY)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back")))
-    return similar.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("start"))
+    return similar_windows(documents, items).groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("start"))

@@ -160,6 +160,14 @@ def test_pipeline_keeps_unlike_texts_with_null_and_repeated_ids(spark):
     assert len(left) == len(unlike) and {(i, (t or "none").removesuffix(" more")) for i, t in left} == {(i, "none" if not t else t) for i, t in unlike}
 
 
+def test_pipeline_keeps_clean_texts_that_share_an_id_with_a_leak(spark, tmp_path):
+    item, clean, other = (" ".join(made_up_words(k, 40)) for k in range(3))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(None, item), (None, clean), (None, None), (7, "so " + item), (7, other)], "doc_id long, text string")
+    left = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(None, clean), (None, None), (7, other)], key=str)
+
+
 def test_rules_count_and_judge(spark, documents, texts, nothing):
     found = {r.doc_id: r for r in rule_verdicts(documents).collect()}
     for i, text in enumerate(texts):
