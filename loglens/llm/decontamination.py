@@ -5,6 +5,10 @@ Fingerprints are cut into one block more than the bits that may differ, so any t
 that radius agree in some block and meet in a join on it. Candidates are then compared
 exactly by the weighted overlap of their shingles, that is, counting repeated ones.
 
+A text that is shorter than an item is one window as a whole. Fingerprints of sets of unlike
+size differ more, so these windows meet items by their first shingles in a common order,
+of which any two similar sets share one.
+
 A similar window has most of its shingles in items of its length. A bit table of fixed
 size over these shingles shows which windows can qualify, and only those are fingerprinted.
 """
@@ -15,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.words import gram_codes, mix, slices, word_codes
@@ -101,8 +105,21 @@ def possible_starts(hit: np.ndarray, grams: int, similarity: float = SIMILARITY)
     return starts[held >= grams - spare]
 
 
+def short_texts(offsets: np.ndarray, grams: np.ndarray, table: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Starts and numbers of shingles of whole texts that can be similar to a longer item of `length` words."""
+    item = length - SHINGLE_WORDS + 1
+    counts = np.diff(offsets) - SHINGLE_WORDS + 1
+    for size in range(max(1, int(np.ceil(SIMILARITY * item - 1e-9))), item):
+        starts = offsets[:-1][counts == size]
+        held = table[_bucket(grams[starts[:, None] + np.arange(size)], length)].sum(axis=1)
+        yield starts[(1 + SIMILARITY) * held >= SIMILARITY * (size + item) - 1e-9], size
+
+
 def document_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """doc_id, text_code (a hash of the text), start, length, fingerprint and shingles of all windows that can be similar to an item."""
+    """doc_id, text_code (a hash of the text), start, length, fingerprint and shingles of all windows that can be similar to an item.
+
+    The length is that of the item, also where the whole text is shorter.
+    """
     lengths, table = _shingle_table(items)
     kinds = pa.schema([("doc_id", pa.int64()), ("text_code", pa.int64()), ("start", pa.int64()), *_KINDS])
 
@@ -119,8 +136,10 @@ def document_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
                     starts = starts[(starts >= 0) & (starts + length <= len(codes))]
                     text = np.searchsorted(offsets, starts, side="right") - 1
                     inside = starts + length <= offsets[text + 1]
-                    starts, text = starts[inside], text[inside]
-                    if len(starts):
+                    for starts, size in [(starts[inside], size), *short_texts(offsets, grams[width], table, length)]:
+                        if not len(starts):
+                            continue
+                        text = np.searchsorted(offsets, starts, side="right") - 1
                         prints, shingles = _rows(grams[width][starts[:, None] + np.arange(size)])
                         ids = [part.column(c).take(pa.array(text)).cast(pa.int64()) for c in ("doc_id", "text_code")]
                         yield pa.RecordBatch.from_arrays([*ids, pa.array(starts - offsets[text]), pa.array([length] * len(starts), pa.int32()), prints, shingles], schema=kinds)
@@ -128,18 +147,29 @@ def document_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text", F.xxhash64("text").alias("text_code")).mapInArrow(found, f"doc_id long, text_code long, start long, {_SHINGLE_COLUMNS}")
 
 
-def _blocks(windows: DataFrame) -> DataFrame:
-    """A row for each of the blocks of a fingerprint; their borders divide 64 bits evenly."""
+def _whole() -> Column:
+    """Whether a window is a whole text that is shorter than the items it can be similar to."""
+    return F.size("shingles") + SHINGLE_WORDS <= F.col("length")
+
+
+def _blocks() -> Column:
+    """The blocks of a fingerprint; their borders divide 64 bits evenly."""
     borders = [64 * k // (RADIUS + 1) for k in range(RADIUS + 2)]
     parts = [F.shiftrightunsigned("fingerprint", a).bitwiseAND(F.lit((1 << (b - a)) - 1)) for a, b in zip(borders, borders[1:])]
-    return windows.select("*", F.posexplode(F.array(*parts)).alias("block", "bits"))
+    return F.array(*(F.struct(F.lit(k).alias("block"), part.alias("bits")) for k, part in enumerate(parts)))
+
+
+def _first_shingles() -> Column:
+    """The first shingles by code, as block -1: so many that two similar sets share one."""
+    spare = F.floor(F.size("shingles") * (1 - SIMILARITY) + 1e-9).cast("int")
+    return F.transform(F.slice(F.array_sort("shingles"), 1, spare + 1), lambda s: F.struct(F.lit(-1).alias("block"), s.alias("bits")))
 
 
 def similar_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
     """doc_id, text_code, start, item_id and similarity of windows that are similar to an item; a pair may come more than once."""
-    left = _blocks(document_windows(documents, items))
-    right = _blocks(item_windows(items)).select("item_id", "length", "block", "bits", F.col("fingerprint").alias("item_print"), F.col("shingles").alias("item_shingles"))
-    near = left.join(right, ["length", "block", "bits"]).where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+    left = document_windows(documents, items).withColumn("whole", _whole()).select("*", F.inline(F.when(F.col("whole"), _first_shingles()).otherwise(_blocks())))
+    right = item_windows(items).select("*", F.inline(F.concat(_blocks(), _first_shingles()))).select("item_id", "length", "block", "bits", F.col("fingerprint").alias("item_print"), F.col("shingles").alias("item_shingles"))
+    near = left.join(right, ["length", "block", "bits"]).where(F.col("whole") | (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS))
     common = F.size(F.array_intersect("shingles", "item_shingles"))
     return near.withColumn("similarity", common / (F.size("shingles") + F.size("item_shingles") - common)).where(F.col("similarity") >= SIMILARITY)
 
@@ -148,10 +178,11 @@ def benchmark_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item, with at least 0.8 of its five-word shingles in common.
 
     `items` has item_id and text. Returns a row for each document and item: doc_id, item_id,
-    the similarity of the most similar window, and its start in words. Letters A-Z count as
-    lower case. Items of under five words are one shingle. Null and empty texts match nothing;
-    rows that repeat a doc_id count as one document; other columns are ignored; an empty table
-    on either side gives an empty result.
+    the similarity of the most similar window, and its start in words. Windows are as long as
+    the item, or the whole text if that is shorter. Letters A-Z count as lower case. Items of
+    under five words are one shingle. Null and empty texts match nothing; rows that repeat a
+    doc_id count as one document; other columns are ignored; an empty table on either side
+    gives an empty result.
     """
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back")))
     return similar_windows(documents, items).groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("start"))

@@ -168,6 +168,21 @@ def test_pipeline_keeps_clean_texts_that_share_an_id_with_a_leak(spark, tmp_path
     assert sorted(map(tuple, left), key=str) == sorted([(None, clean), (None, None), (7, other)], key=str)
 
 
+def test_texts_shorter_than_an_item_can_leak_it(spark):
+    sizes = [9, 10, 14, 24, 40, 100]
+    items = {100 * k + n: made_up_words(100 * k + n, n) for n in sizes for k in range(20)}
+    rows, expected = [], {}
+    for i, words in items.items():
+        for cut in (1, 2, 5, 8, 20):
+            left = len(words) - cut
+            rows.append((1000 * i + cut, " ".join(words[:left])))
+            if left >= 5 and 5 * (left - 4) >= 4 * (len(words) - 4):
+                expected[1000 * i + cut, i] = (left - 4) / (len(words) - 4)
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), table).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == expected and all(r.start == 0 for r in found)
+
+
 def test_rules_count_and_judge(spark, documents, texts, nothing):
     found = {r.doc_id: r for r in rule_verdicts(documents).collect()}
     for i, text in enumerate(texts):
