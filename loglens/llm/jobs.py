@@ -12,8 +12,8 @@ from loglens.llm.passage_attention import fit_quality, quality_scores
 from loglens.llm.quality_rules import rule_verdicts
 from loglens.llm.repeated_passages import without_repeated_passages
 from loglens.llm.sharding import balanced_shards
-from loglens.llm.storage import fold, read_table
-from loglens.llm.token_totals import TokenTotals, inserts
+from loglens.llm.storage import fold, kept, read_table
+from loglens.llm.token_totals import GROUP, TokenTotals
 from loglens.llm.tokens import token_counts
 from loglens.llm.toxic_spans import fit_toxicity, toxicity_scores
 from loglens.sources.sinks import run_dir
@@ -27,9 +27,25 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token totals of all documents by source, language and tokenizer."""
+    """Token totals of all documents by source, language and tokenizer, kept through a history of changes.
+
+    All documents arrive, a tenth of them in an earlier version with half the tokens, which is
+    revised later. Another tenth is deleted and comes back. The revisions are sent again, as
+    after a failure, and count once.
+    """
+    counts = kept(token_counts(read_table(spark, data_dir, "documents")), "token-counts")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(10))
+    revised, deleted = counts.where(part == 0), counts.where(part == 1)
+    none, earlier, now = F.lit(None).cast("long"), F.expr("tokens div 2"), F.col("tokens")
     totals = TokenTotals(spark, run_dir(spark, "token-totals"))
-    totals.apply("documents", inserts(token_counts(read_table(spark, data_dir, "documents"))))
+    for batch_id, rows, old, new in [
+        ("arrivals", counts, none, F.when(part == 0, earlier).otherwise(now)),
+        ("revisions", revised, earlier, now),
+        ("deletions", deleted, now, none),
+        ("revisions", revised, earlier, now),
+        ("returns", deleted, none, now),
+    ]:
+        totals.apply(batch_id, rows.select(*GROUP, old.alias("old_tokens"), new.alias("new_tokens")))
     return totals.totals()
 
 

@@ -65,8 +65,3 @@ class TokenTotals:
         deltas = self.spark.read.schema(_DELTA_SCHEMA).parquet(self._deltas)
         counted = deltas.join(self._committed(), ["batch_id", "attempt"], "left_semi")
         return counted.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents <> 0")
-
-
-def inserts(counts: DataFrame) -> DataFrame:
-    """Changes that add documents, from their token counts."""
-    return counts.select(*GROUP, F.lit(None).cast("long").alias("old_tokens"), F.col("tokens").alias("new_tokens"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from loglens.llm import jobs
 from loglens.llm.decontamination import benchmark_leaks
 from loglens.llm.ngram_join import near_copy_groups
 from loglens.llm.packing import best_plan, pack_documents
@@ -19,7 +20,7 @@ from loglens.llm.quality_rules import rule_verdicts
 from loglens.llm.repeated_passages import without_repeated_passages
 from loglens.llm.sharding import balanced_shards, write_shards
 from loglens.llm.token_totals import CHANGE_SCHEMA, TokenTotals
-from loglens.llm.tokens import tokenizer_path
+from loglens.llm.tokens import token_counts, tokenizer_path
 from loglens.llm.toxic_spans import fit_toxicity, toxicity_scores
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, label string, id long"
@@ -129,6 +130,16 @@ def test_token_totals_follow_changes_once(spark, tmp_path):
     assert sorted(map(tuple, TokenTotals(spark, str(tmp_path / "totals")).totals().collect()), key=str) == [("a", "en", "t1", 1, 9), (None, "en", "t1", 1, 1)]
 
 
+def test_totals_of_all_documents_come_through_changes(spark, sf001, monkeypatch):
+    applied, apply = [], TokenTotals.apply
+    monkeypatch.setattr(TokenTotals, "apply", lambda self, batch_id, changes: applied.append((batch_id, apply(self, batch_id, changes))))
+    found = jobs.document_token_totals(spark, sf001)
+    counts = token_counts(spark.read.parquet(f"{sf001}/documents.parquet"))
+    plain = counts.groupBy("source", "lang", "tokenizer").agg(F.count("*"), F.sum("tokens"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    assert applied == [("arrivals", True), ("revisions", True), ("deletions", True), ("revisions", False), ("returns", True)]
+
+
 def test_leaks_are_found_and_clean_texts_left(spark, nothing):
     rng = random.Random(1)
     item = [f"word{rng.randrange(10**6)}" for _ in range(40)]
