@@ -27,6 +27,7 @@ SAMPLE_PER_CLASS = 3000
 SAMPLE_CHARS = 20_000
 LEAST_TEXTS = 4
 CHAIN_WORDS = 64
+CONTEXT_WORDS = 32
 BEGINNINGS = (4, 5)
 STEPS = 60
 BATCH_CHAINS = 2048
@@ -99,17 +100,24 @@ class ToxicField:
         return toxic, (pairs * inside[:, 1:, None, None]).sum(axis=(0, 1))
 
     def word_probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Probability of toxic for every word, and the offsets of texts."""
+        """Probability of toxic for every word, and the offsets of texts.
+
+        Each chain is read with up to 32 words of its text on either side, so that its outer
+        words are judged by both of their sides too.
+        """
         features, which, offsets = word_features(texts)
         emission = self.emit[self.numbered(features)].sum(axis=1) + self.bias
         first, length = chains(offsets)
-        at = np.minimum(first[:, None] + np.arange(CHAIN_WORDS), max(len(which) - 1, 0))
+        text = np.searchsorted(offsets, first, side="right") - 1
+        start = np.maximum(first - CONTEXT_WORDS, offsets[text])
+        size = np.minimum(first + length + CONTEXT_WORDS, offsets[text + 1]) - start
+        at = start[:, None] + np.arange(CHAIN_WORDS + 2 * CONTEXT_WORDS)
+        inner = (at >= first[:, None]) & (at < (first + length)[:, None])
         found = np.zeros(len(which))
         for i in range(0, len(first), BATCH_CHAINS):
-            part = at[i : i + BATCH_CHAINS]
-            toxic, _ = self.tagged(emission[which[part]], length[i : i + BATCH_CHAINS])
-            inside = np.arange(CHAIN_WORDS) < length[i : i + BATCH_CHAINS, None]
-            found[part[inside]] = toxic[inside]
+            part, own = at[i : i + BATCH_CHAINS], inner[i : i + BATCH_CHAINS]
+            toxic, _ = self.tagged(emission[which[np.minimum(part, len(which) - 1)]], size[i : i + BATCH_CHAINS])
+            found[part[own]] = toxic[own]
         return found, offsets
 
     def scores(self, toxic: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,7 +22,7 @@ from loglens.llm.repeated_passages import without_repeated_passages
 from loglens.llm.sharding import balanced_shards, write_shards
 from loglens.llm.token_totals import CHANGE_SCHEMA, TokenTotals
 from loglens.llm.tokens import token_counts, tokenizer_path
-from loglens.llm.toxic_spans import fit_toxicity, toxicity_scores
+from loglens.llm.toxic_spans import ToxicField, fit_toxicity, toxicity_scores, word_features
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, label string, id long"
 
@@ -231,6 +232,18 @@ def test_models_rank_unseen_documents(spark, sf001, nothing, label, least):
     assert all(0 <= r.score <= 1 for r in odd)
 
 
+def test_long_texts_are_tagged_as_one_chain():
+    texts = pa.array([" ".join(random.Random(4).choices("abcdefgh", k=n)) for n in (300, 1, 64, 65)] + [None])
+    features, which, offsets = word_features(texts)
+    known = np.unique(features)
+    field = ToxicField(known, np.append(0, np.random.default_rng(4).normal(size=len(known))), 0.0, np.array([[0.8, -0.8], [-0.8, 0.8]]))
+    emission = field.emit[field.numbered(features)].sum(axis=1)[which]
+    found, _ = field.word_probabilities(texts)
+    whole = [field.tagged(emission[None, a:b], np.array([b - a]))[0][0] for a, b in zip(offsets[:-1], offsets[1:]) if b > a]
+    gap = np.abs(found - np.concatenate(whole)).max()
+    assert gap < 1e-3, gap
+
+
 def test_models_without_labels(documents, nothing):
     none = nothing.select("doc_id", F.lit(1).alias("quality"), F.lit(1).alias("toxic"))
     assert fit_quality(documents, none) is None and fit_toxicity(documents, none) is None
