@@ -1,11 +1,10 @@
-"""Removing word passages that occur more than once in a corpus, by relative Lempel-Ziv parsing.
-
-The reference is the corpus itself, cut into blocks at places that its content decides, so
-copies of a passage are cut alike wherever they stand. Blocks are indexed by an anchor,
-the smallest hash among the short word runs of a window. A document is parsed greedily
-into the longest factors that can be copied from elsewhere in the reference. Inside a
-copied passage whole blocks match. At its borders they don't, so there the single windows
-of blocks with the same anchor are compared. Factors of at least one window are removed.
+"""Removing word passages that occur more than once in a corpus, by counting windows of words.
+
+The corpus is cut into blocks at places that its content decides, so copies of a passage
+are cut alike wherever they stand. Blocks are indexed by an anchor, the smallest hash among
+the short word runs of a window. Inside a copied passage whole blocks match. At its borders
+they don't, so there the single windows of blocks with the same anchor are counted. The
+windows that occur more than once are joined into stretches, and these are removed.
 """
 
 from __future__ import annotations
@@ -103,8 +102,8 @@ def copied_windows(blocks: DataFrame) -> DataFrame:
     return found
 
 
-def factors(found: np.ndarray, window: int = WINDOW) -> list[tuple[int, int]]:
-    """Greedy parse: first word and end of each longest stretch that is covered by copied windows."""
+def stretches(found: np.ndarray, window: int = WINDOW) -> list[tuple[int, int]]:
+    """First word and end of each longest stretch that is covered by copied windows."""
     found = np.sort(found)
     bits = (found[:, None] >> np.arange(BLOCK_WINDOWS)) & 1
     starts = ((found >> 32)[:, None] + np.arange(BLOCK_WINDOWS))[bits == 1]
@@ -137,7 +136,7 @@ def without_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Dat
                 continue
             words = list(_WORD.finditer(text.iat[i]))
             at, parts = 0, []
-            for a, b in factors(np.asarray(codes, np.int64), window):
+            for a, b in stretches(np.asarray(codes, np.int64), window):
                 parts.append(text.iat[i][at : words[a].start()])
                 at = words[b - 1].end()
                 removed[i] += b - a
