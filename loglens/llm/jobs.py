@@ -9,6 +9,7 @@ from loglens.llm.decontamination import benchmark_leaks
 from loglens.llm.ngram_join import near_copy_groups
 from loglens.llm.packing import pack_documents
 from loglens.llm.passage_attention import fit_quality, quality_scores
+from loglens.llm.pieces import decode_ids, encode_texts
 from loglens.llm.quality_rules import rule_verdicts
 from loglens.llm.repeated_passages import without_repeated_passages
 from loglens.llm.sharding import balanced_shards
@@ -16,6 +17,7 @@ from loglens.llm.storage import fold, kept, read_table
 from loglens.llm.token_totals import GROUP, TokenTotals
 from loglens.llm.tokens import token_counts
 from loglens.llm.toxic_spans import fit_toxicity, toxicity_scores
+from loglens.llm.whitening import whiten
 from loglens.sources.sinks import run_dir
 
 ACCEPTED_SCORE = 0.3
@@ -95,3 +97,18 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity_scores(documents, fit_toxicity(documents, labels.where(~held_out)))
     score = F.col("toxicity.score")
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"), (score >= ACCEPTED_SCORE).cast("int").alias("predicted"), "toxicity.spans")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pieces each document has, and digests of their ids and of the text decoded from them."""
+    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents")))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along their 16 leading principal components."""
+    return whiten(read_table(spark, data_dir, "embeddings"))

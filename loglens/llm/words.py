@@ -40,6 +40,11 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) ->
     pa.default_memory_pool().release_unused()
 
 
+def strings(texts: pa.Array) -> list[str]:
+    """The values of a text column; many times faster than `to_pylist`."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words in order, and the offset of each text's first word (one more than texts)."""
     parts = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
