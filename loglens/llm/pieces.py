@@ -31,7 +31,8 @@ from loglens.llm.words import slices, strings
 
 PIECES = "piece_bpe_32k.model"
 SPACE = "▁"
-KNOWN_IDS = 4_000_000
+KNOWN_IDS = 1_500_000
+DECODED_IDS = 1 << 18  # at a time
 SHORT = (8, 12, 16, 32, 64)  # up to the last of these lengths, stretches are merged in rows, and remembered
 NO_RANK = 1 << 31
 NO_SYMBOL = -1
@@ -272,9 +273,10 @@ def decode_ids(encoded: DataFrame, path: str | None = None) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = loaded(path)
         for batch in batches:
-            lists = batch.column("ids")
-            offsets = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())))
-            texts = codec.decode(lists.flatten().to_numpy(), offsets)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
+            for part in slices(batch, "ids", DECODED_IDS):
+                lists = part.column("ids")
+                offsets = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())))
+                texts = codec.decode(lists.flatten().to_numpy(), offsets)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "decoded"])
 
     return rest.mapInArrow(decoded, StructType([*rest.schema.fields, StructField("decoded", StringType())]))
