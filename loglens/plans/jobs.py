@@ -22,6 +22,8 @@ from loglens.plans import quality as Q
 from loglens.plans import reports as R
 from loglens.plans import sequences as S
 from loglens.plans.batch import all_reports
+from loglens.plans.refresh import refresh_by_month
+from loglens.plans.totals import Questions, report_facts, report_rows, totals_of
 from loglens.plans.sql_views import ENTRIES_BY_PHRASE_SQL, LATEST_FAULT_SQL, register_view
 from loglens.sources import tables
 from loglens.sources.archive import entries_as_archive_rows, seed_archive
@@ -29,6 +31,7 @@ from loglens.sources.archive import merge_into_archive as merge_archive
 from loglens.sources.csv_formats import parse_legacy_csv, read_quoted_csv, write_quoted_csv
 from loglens.sources.entries import parse_lines, structure
 from loglens.sources.sinks import read_report, run_dir, write_report
+from loglens.sources.strict import load_files
 
 
 def _saved(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None) -> DataFrame:
@@ -299,6 +302,12 @@ def dedupe_replayed_lines(spark: SparkSession, data_dir: str, out_dir: str | Non
     return read_report(spark, path)
 
 
+def strict_load_by_spool_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the entries of spool files that can be read throughout; return the verdict on each file."""
+    store = run_dir(spark, "strict_load_by_spool_file", out_dir)
+    return load_files(tables.log_lines(spark, data_dir), store, "log_lines")
+
+
 # --- file formats and tables ---------------------------------------------------------
 
 
@@ -406,3 +415,20 @@ def text_log_reports(
 ) -> DataFrame:
     """Write all six reports on plain text log files below ``out_dir``."""
     return all_reports(spark, tables.read_text_log(spark, paths), out_dir, **questions)
+
+
+def incremental_report_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring all six reports up to date month by month of arrival; return their rows."""
+    return refresh_by_month(tables.log_lines(spark, data_dir), run_dir(spark, "incremental_report_refresh", out_dir))
+
+
+def text_log_answers(spark: SparkSession, paths: str | list[str], out_dir: str, asked: Questions = Questions()) -> DataFrame:
+    """Answer the six reports' questions on plain text log files, as one CSV report with a header below ``out_dir``.
+
+    Every line counts, equal ones too. Returns the rows of the report: report, item and value.
+    """
+    entries = parse_lines(tables.read_text_log(spark, paths))
+    totals = totals_of(entries.select(report_facts(asked).alias("facts"))).checkpoint(eager=True)
+    path = run_dir(spark, "text_log_answers", out_dir)
+    report_rows(totals, asked).orderBy("report", "item").coalesce(1).write.option("header", "true").csv(path)
+    return spark.read.schema("report string, item string, value double").option("header", "true").csv(path)

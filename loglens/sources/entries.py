@@ -11,7 +11,7 @@ both steps for callers that want the whole entry table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.parse import parse_integer, parse_local_ts, parse_log_date
@@ -19,7 +19,7 @@ from loglens.functions.text import MIN_TOKENS, collapse_whitespace, field, split
 from loglens.operators.dedupe import distinct_lines
 from loglens.schema import ENTRY_COLUMNS
 
-_FIELDS = "_fields"
+TOKENS = "_tokens"
 
 
 def parse_lines(
@@ -32,39 +32,36 @@ def parse_lines(
     the wall-clock field as written (``date_time``).  Replayed copies stay.
     """
     keep = [c for c in (keep or []) if c not in ("line_id", "value")]
+    f = F.col(TOKENS)
+    return split_lines(lines, keep).where(F.size(f) >= MIN_TOKENS).select(
+        "line_id", *entry_fields(f), *keep, *([field(f, 4).alias("date_time")] if with_raw_time else [])
+    )
+
+
+def split_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """``line_id``, ``keep`` and the token fields of every delivered line, short ones too."""
     # The generator keeps the split array a single evaluated column: filters on
     # the fields cannot be rewritten into fresh copies of the tokenizer.
-    tokens = lines.select(
-        "line_id",
-        *keep,
-        F.explode(F.array(split_fields(collapse_whitespace("value")))).alias(_FIELDS),
-    )
-    f = F.col(_FIELDS)
-    return tokens.where(F.size(f) >= MIN_TOKENS).select(
-        "line_id",
-        field(f, 0).alias("alert_flag"),
-        parse_integer(field(f, 1)).alias("epoch_s"),
-        parse_log_date(field(f, 2)).alias("log_date"),
-        field(f, 3).alias("node"),
-        parse_local_ts(field(f, 4)).alias("local_ts"),
-        field(f, 5).alias("node_repeated"),
-        field(f, 6).alias("message_type"),
-        field(f, 7).alias("component"),
-        field(f, 8).alias("level"),
-        F.coalesce(field(f, 9), F.lit("")).alias("message"),
-        *keep,
-        *([field(f, 4).alias("date_time")] if with_raw_time else []),
-    )
+    return lines.select("line_id", *keep, F.explode(F.array(split_fields(collapse_whitespace("value")))).alias(TOKENS))
+
+
+def entry_fields(tokens: Column) -> list[Column]:
+    """The ten typed fields of a split line."""
+    return [
+        field(tokens, 0).alias("alert_flag"),
+        parse_integer(field(tokens, 1)).alias("epoch_s"),
+        parse_log_date(field(tokens, 2)).alias("log_date"),
+        field(tokens, 3).alias("node"),
+        parse_local_ts(field(tokens, 4)).alias("local_ts"),
+        field(tokens, 5).alias("node_repeated"),
+        field(tokens, 6).alias("message_type"),
+        field(tokens, 7).alias("component"),
+        field(tokens, 8).alias("level"),
+        F.coalesce(field(tokens, 9), F.lit("")).alias("message"),
+    ]
 
 
 def structure(lines: DataFrame) -> DataFrame:
     """The typed entry table: one row per distinct line_id, long enough lines only."""
     return distinct_lines(parse_lines(lines)).select(*ENTRY_COLUMNS)
 
-
-def raw_token_fields(lines: DataFrame) -> DataFrame:
-    """Each delivered line with its token fields unparsed (``_fields`` array)."""
-    return lines.select(
-        "*",
-        F.explode(F.array(split_fields(collapse_whitespace("value")))).alias(_FIELDS),
-    )

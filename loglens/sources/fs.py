@@ -42,10 +42,10 @@ def read_first_line(spark: SparkSession, path: str) -> str | None:
     return line.strip() if line else None
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` as the whole content of file ``path`` (replacing it)."""
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
+    """Write ``text`` as the whole content of file ``path``; without ``replace``, fail if it exists."""
     fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
+    out = fs.create(jpath, replace)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
