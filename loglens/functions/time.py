@@ -70,6 +70,11 @@ def wall_seconds_exact(ts: Column | str) -> Column:
     return whole_minutes.cast("decimal(20,6)") + F.date_part(F.lit("SECOND"), t)
 
 
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-less timestamp, as a 64-bit integer."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), _col(ts))
+
+
 def truncate_ntz(ts: Column | str, unit: str) -> Column:
     """A zone-less timestamp cut down to the start of its ``minute`` or ``hour``."""
     t = _col(ts)

@@ -1,25 +1,16 @@
-"""Gap-based sessions (bursts) over time-ordered events, without hot partitions.
-
-A session is a maximal run of a key's events, ordered by time, in which each
-event follows the previous one by at most ``gap_s`` seconds.  The obvious
-plan, one window per key ordered by time, sends all of a key's events to one
-task; a node that writes a third of the log would then sort a third of the
-log alone.  This operator orders events within (key, time bucket) instead,
-so a hot key is spread over as many tasks as it has buckets, and stitches
-sessions across bucket borders with a second, much smaller window over one
-summary row per bucket:
-
-1. Within each bucket, an event whose predecessor lies more than ``gap_s``
-   earlier starts a session ("inner start").
-2. Per bucket: first and last time, and the latest inner start.
-3. Over the buckets of a key: the first event of a bucket starts a session if
-   the previous bucket ended more than ``gap_s`` earlier; otherwise it
-   continues the latest session started in an earlier bucket.
-4. Each event's session is identified by its start time: the latest inner
-   start at or before it in its bucket, else the bucket's carried start.
-
-The result is exact for any bucket size; the size only trades the number of
-summary rows against the events per task.
+"""Gap-based sessions (bursts, chains) of time-ordered events, without ordering events.
+
+A session is a maximal run of a key's events, ordered by time, in which each event follows the
+previous one by at most ``gap_s`` seconds. Time is cut into cells as wide as the gap. Events of
+one cell always share a session, so a cell is reduced to its first and last time and its count
+by an ordinary aggregate, which starts before any shuffle: a storm of events in one second, or
+a node that writes a third of the log, costs no task more than others.
+
+Cells are then joined in two levels. Within a span of time (a day by default) a window over the
+span's few cells finds where sessions start. Across spans only one row each is left, which says
+whether the span's first session continues an earlier one. Both windows have at most one row for
+each cell of a span, or for each span, however many events there are; with no keys at all, the
+second one holds a row for each day of the log.
 """
 
 from __future__ import annotations
@@ -29,84 +20,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.time import wall_seconds
+from loglens.functions.time import wall_micros
 
+CELL = "_cell"
+DAY_S = 86400
 
-def _after(ts: Column, start: Column, gap_s: int) -> Column:
-    """``ts`` lies more than ``gap_s`` seconds after ``start``."""
-    return ts > F.timestamp_add("SECOND", F.lit(gap_s), start)
 
+def time_cell(ts: Column | str, width_s: int) -> Column:
+    """Start of the stretch of ``width_s`` seconds that holds a time, in microseconds."""
+    micros = wall_micros(ts)
+    return micros - F.pmod(micros, F.lit(width_s * 1_000_000))
 
-def session_starts(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts: str,
-    gap_s: int,
-    bucket_s: int = 60,
-    order_tie: str | None = None,
-    start_col: str = "session_start",
-) -> DataFrame:
-    """``df`` with ``start_col``: the start time of each event's session."""
-    keys = list(keys)
-    b = "_bucket"
-    rows = df.withColumn(b, F.floor(wall_seconds(ts) / F.lit(bucket_s)))
-    order = [F.col(ts)] + ([F.col(order_tie)] if order_tie else [])
-    in_bucket = Window.partitionBy(*keys, b).orderBy(*order)
-    prev = F.lag(ts).over(in_bucket)
-    rows = rows.withColumn("_inner_start", F.when(prev.isNotNull() & _after(F.col(ts), prev, gap_s), F.col(ts)))
-    rows = rows.withColumn(
-        "_last_inner",
-        F.max("_inner_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-
-    buckets = rows.groupBy(*keys, b).agg(
-        F.min(ts).alias("_bmin"), F.max(ts).alias("_bmax"), F.max("_inner_start").alias("_bstart")
-    )
-    over_buckets = Window.partitionBy(*keys).orderBy(b)
-    prev_end = F.lag("_bmax").over(over_buckets)
-    first_starts = prev_end.isNull() | _after(F.col("_bmin"), prev_end, gap_s)
-    buckets = buckets.withColumn("_first_starts", first_starts)
-    latest_start = F.coalesce("_bstart", F.when(F.col("_first_starts"), F.col("_bmin")))
-    buckets = buckets.withColumn("_latest_start", latest_start)
-    carried = F.max("_latest_start").over(over_buckets.rowsBetween(Window.unboundedPreceding, -1))
-    buckets = buckets.select(
-        *keys, b, F.when(F.col("_first_starts"), F.col("_bmin")).otherwise(carried).alias("_carry")
-    )
-
-    joined = rows.join(buckets, [*keys, b]) if keys else rows.join(buckets, b)
-    return joined.withColumn(start_col, F.coalesce("_last_inner", "_carry")).drop(
-        b, "_inner_start", "_last_inner", "_carry"
-    )
-
-
-def sessions(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts: str,
-    gap_s: int,
-    bucket_s: int = 60,
+
+def _apart(earlier: Column, later: Column, gap_s: int) -> Column:
+    """``later`` lies more than ``gap_s`` seconds after ``earlier``, or there is no earlier time."""
+    return earlier.isNull() | (later > F.timestamp_add("SECOND", F.lit(gap_s), earlier))
+
+
+def session_cells(
+    df: DataFrame, keys: Sequence[str], ts: str, gap_s: int, bucket_s: int = DAY_S, start_col: str = "session_start"
 ) -> DataFrame:
-    """One row per session: keys, ``start``, ``end`` and ``n`` events.
+    """One row per key and non-empty cell (``_cell``): the start of its session, its last time ``end`` and ``n`` events.
 
-    Each bucket is reduced to its pieces of sessions first.  Only the pieces of
-    a key, never its events, then meet in one window that joins neighbours.
+    ``bucket_s`` is the length of the spans in which cells are joined first; it changes no result.
     """
-    keys, b = list(keys), "_bucket"
-    in_bucket = Window.partitionBy(*keys, b).orderBy(ts)
-    prev = F.lag(ts).over(in_bucket)
-    rows = df.select(*keys, ts, F.floor(wall_seconds(ts) / F.lit(bucket_s)).alias(b))
-    rows = rows.withColumn("_starts", F.when(prev.isNull() | _after(F.col(ts), prev, gap_s), F.col(ts)))
-    piece = F.max("_starts").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    pieces = rows.withColumn("_piece", piece).groupBy(*keys, b, "_piece").agg(
-        F.max(ts).alias("end"), F.count(F.lit(1)).alias("n")
-    )
-
-    over_pieces = Window.partitionBy(*keys).orderBy("_piece")
-    prev_end = F.lag("end").over(over_pieces)
-    pieces = pieces.withColumn(
-        "_starts", F.when(prev_end.isNull() | _after(F.col("_piece"), prev_end, gap_s), F.col("_piece"))
-    )
-    start = F.max("_starts").over(over_pieces.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return pieces.withColumn("start", start).groupBy(*keys, "start").agg(
-        F.max("end").alias("end"), F.sum("n").alias("n")
-    )
+    keys, span = list(keys), "_span"
+    cells = df.groupBy(*keys, time_cell(ts, gap_s).alias(CELL)).agg(F.min(ts).alias("_first"), F.max(ts).alias("end"), F.count(F.lit(1)).alias("n"))
+    cells = cells.withColumn(span, F.col(CELL) - F.pmod(F.col(CELL), F.lit(bucket_s * 1_000_000)))
+    in_span = Window.partitionBy(*keys, span).orderBy(CELL)
+    cells = cells.withColumn("_starts", F.when(_apart(F.lag("end").over(in_span), F.col("_first"), gap_s), F.col("_first")))
+    cells = cells.withColumn("_start", F.max("_starts").over(in_span.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    over_spans = Window.partitionBy(*keys).orderBy(span)
+    spans = cells.groupBy(*keys, span).agg(F.min("_first").alias("_head"), F.max("end").alias("_end"), F.max("_start").alias("_latest"))
+    spans = spans.withColumn("_new", _apart(F.lag("_end").over(over_spans), F.col("_head"), gap_s))
+    known = F.when(F.col("_new") | (F.col("_latest") > F.col("_head")), F.col("_latest"))  # null: the whole span continues a session
+    carried = F.max(known).over(over_spans.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.col(span).alias("_of_span"), "_head", F.when(~F.col("_new"), carried).alias("_carried"))
+    same = F.col(span) == F.col("_of_span")
+    for key in keys:
+        same = same & F.col(key).eqNullSafe(F.col(f"_of_{key}"))
+    start = F.when((F.col("_start") == F.col("_head")) & F.col("_carried").isNotNull(), F.col("_carried")).otherwise(F.col("_start"))
+    return cells.join(spans, same).select(*keys, CELL, start.alias(start_col), "end", "n")
+
+
+def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_s: int, bucket_s: int = DAY_S) -> DataFrame:
+    """One row per session: keys, ``start``, ``end`` and ``n`` events."""
+    cells = session_cells(df, keys, ts, gap_s, bucket_s, start_col="start")
+    return cells.groupBy(*keys, "start").agg(F.max("end").alias("end"), F.sum("n").alias("n"))

@@ -265,6 +265,16 @@ def fatal_storm_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.fatal_storm_minutes(entries_of(spark, data_dir, R.FATAL))
 
 
+def fatal_storm_propagation_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storm minutes of the incident spools with the chains of failing nodes in them."""
+    return S.storm_propagation_overlap(parse_lines(tables.incident_lines(spark, data_dir).where(raw_may_match(R.FATAL))))
+
+
+def alert_precursor_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert categories of the incident spools that announce others within the hour."""
+    return S.alert_precursor_rules(parse_lines(tables.incident_lines(spark, data_dir)))
+
+
 def node_hour_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.node_hour_anomalies(entries_of(spark, data_dir))
 

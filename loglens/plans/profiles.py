@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.location import midplane_of, rack_of
 from loglens.functions.predicates import is_alert, level_is, message_has
 from loglens.functions.time import WEEKDAYS, hour_of, weekday_name
 from loglens.operators.dedupe import distinct_lines
@@ -164,18 +165,9 @@ def resynch_duration_stats(entries: DataFrame) -> DataFrame:
 
 
 def fatal_by_rack_midplane(entries: DataFrame) -> DataFrame:
-    """Fatal entries rolled up by midplane, by rack and in total.
-
-    A location code such as ``R37-M0-N3-C:J12-U11`` names rack ``R37`` and
-    midplane ``R37-M0``; other node texts fall in ``other``.
-    """
+    """Fatal entries rolled up by midplane, by rack and in total."""
     fatal = entries.where(level_is(FATAL))
-    located = F.col("node").rlike(r"^R..-M.")
-    rows = fatal.select(
-        "line_id",
-        F.when(located, F.substring("node", 1, 3)).otherwise(F.lit("other")).alias("rack"),
-        F.when(located, F.substring("node", 1, 6)).otherwise(F.lit("other")).alias("midplane"),
-    )
+    rows = fatal.select("line_id", rack_of("node").alias("rack"), midplane_of("node").alias("midplane"))
     rolled = distinct_lines(rows).rollup("rack", "midplane").agg(
         _count(), F.grouping_id().alias("_gid")
     )

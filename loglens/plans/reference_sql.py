@@ -4,7 +4,8 @@ Each ``sql/NAME.sql`` file states, in plain SQL over the stored tables
 (registered as views under their table names), the result of job ``NAME``.
 Most build on the shared ``entries`` definition in ``sql/entries.sql``: those
 files continue its ``WITH`` list (starting with ``,``) or start with
-``SELECT``.  Files that begin with ``WITH`` stand alone.
+``SELECT``.  Files that begin with ``WITH`` stand alone.  A first line
+``-- from TABLE`` names another table of raw lines than the log.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ def reference_sql(name: str) -> str:
     code = [ln for ln in body.splitlines() if ln.strip() and not ln.lstrip().startswith("--")]
     if code and code[0].lstrip().upper().startswith("WITH"):
         return body
-    return _text("entries") + "\n" + body
+    table = body.removeprefix("-- from ").split("\n")[0] if body.startswith("-- from ") else "log_lines"
+    return _text("entries").replace("log_lines", table) + "\n" + body
 
 
 def available() -> list[str]:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.location import OTHER, midplane_of, rack_of
 from loglens.functions.predicates import is_alert, level_is
 from loglens.functions.time import truncate_ntz, wall_seconds_exact
 from loglens.operators.components import component_labels
 from loglens.operators.dedupe import distinct_lines
-from loglens.operators.sessions import session_starts, sessions
+from loglens.operators.precedence import precedence
+from loglens.operators.sessions import CELL, session_cells, sessions, time_cell
 from loglens.plans.reports import FATAL
 
 
@@ -41,8 +43,18 @@ def fatal_propagation_groups(entries: DataFrame, within_s: int = 1) -> DataFrame
     without ever listing pairs of entries.
     """
     fatal = _timed(entries, level_is(FATAL))
-    clustered = session_starts(fatal, [], "local_ts", within_s, order_tie="line_id", start_col="cluster")
-    membership = clustered.select("node", "cluster").distinct()
+    return _linked_nodes(_chain_members(fatal, within_s))
+
+
+def _chain_members(fatal: DataFrame, within_s: int) -> DataFrame:
+    """Entries counted by node and stretch of ``within_s`` seconds, with the start of their chain over all nodes."""
+    starts = session_cells(fatal, [], "local_ts", within_s, start_col="chain_start").select(CELL, "chain_start")
+    counts = fatal.groupBy("node", time_cell("local_ts", within_s).alias(CELL)).agg(F.count(F.lit(1)).alias("n"), F.min("local_ts").alias("local_ts"))
+    return counts.join(starts, CELL)
+
+
+def _linked_nodes(members: DataFrame) -> DataFrame:
+    membership = members.select("node", F.col("chain_start").alias("cluster")).distinct()
     labels = component_labels(membership, "node", "cluster")
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
     return labels.join(sized, "label").select(
@@ -50,6 +62,32 @@ def fatal_propagation_groups(entries: DataFrame, within_s: int = 1) -> DataFrame
     )
 
 
+def storm_propagation_overlap(entries: DataFrame, min_nodes: int = 5, within_s: int = 1) -> DataFrame:
+    """Storm minutes with the chains of fatal entries in them: a system-wide event has few chains of many racks.
+
+    A chain is a run of fatal entries of any nodes, each at most ``within_s`` after the one
+    before. All its nodes belong to one propagation group, whose id is given. Nodes, racks and
+    entries are counted within the minute. ``within_s`` has to divide a minute.
+    """
+    members = _chain_members(_timed(entries, level_is(FATAL)), within_s).checkpoint(eager=True)
+    groups = _linked_nodes(members).select("node", "group_id")
+    placed = members.withColumn("minute", truncate_ntz("local_ts", "minute")).groupBy("minute", "chain_start", "node").agg(F.sum("n").alias("n"))
+    storms = placed.groupBy("minute").agg(F.count_distinct("node").alias("storm_nodes")).where(F.col("storm_nodes") >= min_nodes)
+    return placed.join(storms, "minute").join(groups, "node", "left").groupBy("minute", "chain_start").agg(
+        F.max("group_id").alias("group_id"),
+        F.count(F.lit(1)).alias("nodes"),
+        F.count_distinct(rack_of("node")).alias("racks"),
+        F.sum("n").alias("n"),
+        F.max("storm_nodes").alias("storm_nodes"),
+    )
+
+
+def alert_precursor_rules(entries: DataFrame, within_s: int = 3600) -> DataFrame:
+    """Which alert categories announce which others on the same midplane, how reliably and how early."""
+    rows = entries.where(is_alert() & F.col("local_ts").isNotNull()).select("line_id", midplane_of("node").alias("midplane"), "alert_flag", "local_ts")
+    return precedence(distinct_lines(rows.where(F.col("midplane") != OTHER)), "midplane", "alert_flag", "local_ts", within_s)
+
+
 def mean_gap_between_fatals(entries: DataFrame) -> DataFrame:
     """Mean seconds between consecutive fatal entries per node with two or more.
 

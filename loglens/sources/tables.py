@@ -50,6 +50,11 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log_lines(spark, table_path(data_dir, "log_lines"))
 
 
+def incident_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines from spools kept for incident analysis, in the form of the log."""
+    return read_log_lines(spark, table_path(data_dir, "incident_lines"))
+
+
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_lines(spark, table_path(data_dir, "csv_lines"))
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("log_lines", "csv_lines", "log_archive")
+TABLES = ("log_lines", "incident_lines", "csv_lines", "log_archive")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
