@@ -37,6 +37,11 @@ def _apart(earlier: Column, later: Column, gap_s: int) -> Column:
     return earlier.isNull() | (later > F.timestamp_add("SECOND", F.lit(gap_s), earlier))
 
 
+def filled_cells(df: DataFrame, keys: Sequence[str], ts: str, gap_s: int) -> DataFrame:
+    """One row per key and non-empty cell (``_cell``): its ``first`` and last time (``end``) and ``n`` events."""
+    return df.groupBy(*keys, time_cell(ts, gap_s).alias(CELL)).agg(F.min(ts).alias("first"), F.max(ts).alias("end"), F.count(F.lit(1)).alias("n"))
+
+
 def session_cells(
     df: DataFrame, keys: Sequence[str], ts: str, gap_s: int, bucket_s: int = DAY_S, start_col: str = "session_start"
 ) -> DataFrame:
@@ -44,15 +49,19 @@ def session_cells(
 
     ``bucket_s`` is the length of the spans in which cells are joined first; it changes no result.
     """
+    return joined_cells(filled_cells(df, keys, ts, gap_s), keys, gap_s, bucket_s, start_col)
+
+
+def joined_cells(cells: DataFrame, keys: Sequence[str], gap_s: int, bucket_s: int = DAY_S, start_col: str = "session_start") -> DataFrame:
+    """The start of each filled cell's session."""
     keys, span = list(keys), "_span"
-    cells = df.groupBy(*keys, time_cell(ts, gap_s).alias(CELL)).agg(F.min(ts).alias("_first"), F.max(ts).alias("end"), F.count(F.lit(1)).alias("n"))
     cells = cells.withColumn(span, F.col(CELL) - F.pmod(F.col(CELL), F.lit(bucket_s * 1_000_000)))
     in_span = Window.partitionBy(*keys, span).orderBy(CELL)
-    cells = cells.withColumn("_starts", F.when(_apart(F.lag("end").over(in_span), F.col("_first"), gap_s), F.col("_first")))
+    cells = cells.withColumn("_starts", F.when(_apart(F.lag("end").over(in_span), F.col("first"), gap_s), F.col("first")))
     cells = cells.withColumn("_start", F.max("_starts").over(in_span.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
     over_spans = Window.partitionBy(*keys).orderBy(span)
-    spans = cells.groupBy(*keys, span).agg(F.min("_first").alias("_head"), F.max("end").alias("_end"), F.max("_start").alias("_latest"))
+    spans = cells.groupBy(*keys, span).agg(F.min("first").alias("_head"), F.max("end").alias("_end"), F.max("_start").alias("_latest"))
     spans = spans.withColumn("_new", _apart(F.lag("_end").over(over_spans), F.col("_head"), gap_s))
     known = F.when(F.col("_new") | (F.col("_latest") > F.col("_head")), F.col("_latest"))  # null: the whole span continues a session
     carried = F.max(known).over(over_spans.rowsBetween(Window.unboundedPreceding, -1))
@@ -66,5 +75,9 @@ def session_cells(
 
 def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_s: int, bucket_s: int = DAY_S) -> DataFrame:
     """One row per session: keys, ``start``, ``end`` and ``n`` events."""
-    cells = session_cells(df, keys, ts, gap_s, bucket_s, start_col="start")
-    return cells.groupBy(*keys, "start").agg(F.max("end").alias("end"), F.sum("n").alias("n"))
+    return sessions_of_cells(filled_cells(df, keys, ts, gap_s), keys, gap_s, bucket_s)
+
+
+def sessions_of_cells(cells: DataFrame, keys: Sequence[str], gap_s: int, bucket_s: int = DAY_S) -> DataFrame:
+    """One row per session of filled cells: keys, ``start``, ``end`` and ``n`` events."""
+    return joined_cells(cells, keys, gap_s, bucket_s, "start").groupBy(*keys, "start").agg(F.max("end").alias("end"), F.sum("n").alias("n"))

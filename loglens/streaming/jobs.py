@@ -1,49 +1,41 @@
 """Streaming jobs over arriving raw log lines.
 
-Each job streams the raw-line table (or a landing folder with the same
-schema), processes everything available, can be stopped and started again
-from its checkpoint, and returns its final result read from its sink.
-
-Lateness: a line is on time when it arrives (``received_at``) at most two
-hours after its own wall-clock time.  Windowed counts apply that rule to
-every line explicitly, and use a watermark on the wall clock that is looser
-than the rule (``WATERMARK_DELAY``), so the watermark only frees state and
-never drops a line the rule keeps, even when collector clocks run slightly
-ahead.
+Each job streams the raw-line table (or a landing folder with the same schema), processes
+everything available, can be stopped and started again from its checkpoint, and returns its
+result table. A replayed line counts once, however late its copy comes: the ids of the lines
+that a job counts stay in its state.
+
+Lateness: an entry is on time when it arrives (``received_at``) at most two hours after its own
+wall-clock time. Windowed counts apply this rule to each line by itself. They use no watermark,
+which would also drop lines that are on time but stand in a file that is read later.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.predicates import is_alert, level_is, message_has
-from loglens.functions.time import wall_from_instant, wall_instant, wall_seconds_exact
+from loglens.functions.time import wall_micros, wall_seconds_exact
+from loglens.operators.sessions import CELL, sessions_of_cells, time_cell
 from loglens.plans.reports import FATAL, PREFIX_ERROR, fatal_error_matches
 from loglens.schema import ENTRY_COLUMNS
 from loglens.sources.entries import parse_lines
 from loglens.sources.sinks import run_dir
 from loglens.sources.tables import table_path
-from loglens.streaming.runner import (
-    file_as_glob,
-    latest_rows,
-    read_line_stream,
-    run_append,
-    run_changelog,
-    run_with_restart,
-)
+from loglens.streaming.current import keep_current, read_current
+from loglens.streaming.runner import file_as_glob, read_line_stream, run_append, run_with_restart
 
 ON_TIME_S = 2 * 3600
-WATERMARK_DELAY = "3 hours"
-# Event-time column: the wall clock as an instant (see ``wall_instant``).
-EVENT = "_event"
-ARRIVAL = "_arrival"
+BURST_GAP_S = 60
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_line_stream(spark, file_as_glob(table_path(data_dir, "log_lines")))
+def _lines(spark: SparkSession, data_dir: str, table: str = "log_lines") -> DataFrame:
+    return read_line_stream(spark, file_as_glob(table_path(data_dir, table)))
 
 
 def _folders(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
@@ -57,15 +49,18 @@ def on_time(entries: DataFrame, within_s: int = ON_TIME_S) -> DataFrame:
     return entries.where(F.col("local_ts").isNotNull() & (F.col("received_at") <= limit))
 
 
-def _windowed_entries(lines: DataFrame) -> DataFrame:
-    """On-time entries, each line once.
+def _current(
+    spark: SparkSession, job: str, out_dir: str | None, stream: DataFrame, merge: Callable[[DataFrame], DataFrame], day: str | None = None
+) -> DataFrame:
+    """Run a stream into a table that is kept current, and return the table."""
+    table, checkpoint = _folders(spark, job, out_dir)
+    run_with_restart(lambda: keep_current(stream, day, merge, table, checkpoint))
+    return read_current(spark, table, stream.schema)
 
-    The watermark follows the arrival time, which the collector sets. A line whose own
-    clock is far ahead would push a watermark on the wall clock past all later lines.
-    """
-    entries = on_time(parse_lines(lines, keep=["received_at"]))
-    entries = entries.withColumns({EVENT: wall_instant("local_ts"), ARRIVAL: wall_instant("received_at")})
-    return entries.withWatermark(ARRIVAL, WATERMARK_DELAY).dropDuplicatesWithinWatermark(["line_id"])
+
+def summed(rows: DataFrame) -> DataFrame:
+    """Rows that agree in all columns but ``n`` as one, with the sum of their ``n``."""
+    return rows.groupBy(*[c for c in rows.columns if c != "n"]).agg(F.sum("n").alias("n"))
 
 
 def incremental_ingest_with_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,81 +101,86 @@ def stream_late_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def stream_errors_by_node(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Running count of fatal error entries per node (each line once)."""
-    sink, checkpoint = _folders(spark, "stream_errors_by_node", out_dir)
+    """Current count of fatal error entries per node."""
     hits = parse_lines(_lines(spark, data_dir)).where(fatal_error_matches()).select("line_id", "node")
-    counts = hits.dropDuplicates(["line_id"]).groupBy("node").agg(F.count(F.lit(1)).alias("n"))
-    run_with_restart(lambda: run_changelog(counts, sink, checkpoint))
-    return latest_rows(spark, sink, ["node"], "node string, n bigint")
+    ones = hits.dropDuplicates(["line_id"]).select("node", F.lit(1).cast("bigint").alias("n"))
+    return _current(spark, "stream_errors_by_node", out_dir, ones, summed)
 
 
 def stream_latest_prefix_error(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Latest date of a fatal message-prefix error, kept current; one row, null if none."""
-    sink, checkpoint = _folders(spark, "stream_latest_prefix_error", out_dir)
     hits = parse_lines(_lines(spark, data_dir)).where(level_is(FATAL) & message_has(PREFIX_ERROR))
-    latest = hits.agg(F.max("log_date").alias("latest_date"))
-    run_with_restart(lambda: run_changelog(latest, sink, checkpoint))
-    current = latest_rows(spark, sink, [], "latest_date date")
-    return current.agg(F.max("latest_date").alias("latest_date"))
+    latest = lambda rows: rows.agg(F.max("latest_date").alias("latest_date"))
+    return latest(_current(spark, "stream_latest_prefix_error", out_dir, hits.select(F.col("log_date").alias("latest_date")), latest))
 
 
 def stream_first_fatal_per_node(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """First fatal entry per node; a late line with an earlier time replaces the answer."""
-    sink, checkpoint = _folders(spark, "stream_first_fatal_per_node", out_dir)
     fatal = parse_lines(_lines(spark, data_dir)).where(level_is(FATAL) & F.col("local_ts").isNotNull())
-    first = fatal.groupBy("node").agg(F.min(F.struct("local_ts", "line_id")).alias("_first"))
-    first = first.select("node", F.col("_first.local_ts").alias("first_ts"), F.col("_first.line_id").alias("line_id"))
-    run_with_restart(lambda: run_changelog(first, sink, checkpoint))
-    return latest_rows(spark, sink, ["node"], "node string, first_ts timestamp_ntz, line_id bigint")
-
-
-def _window_counts(
-    spark: SparkSession,
-    data_dir: str,
-    job: str,
-    out_dir: str | None,
-    length: str,
-    slide: str | None = None,
-    only=None,
-    by: tuple[str, ...] = (),
-) -> DataFrame:
-    sink, checkpoint = _folders(spark, job, out_dir)
-    entries = _windowed_entries(_lines(spark, data_dir))
-    if only is not None:
-        entries = entries.where(only)
-    window = F.window(EVENT, length, slide) if slide else F.window(EVENT, length)
-    counts = entries.groupBy(window.alias("w"), *by).agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.select(wall_from_instant("w.start").alias("window_start"), *by, "n")
-    run_with_restart(lambda: run_changelog(counts, sink, checkpoint))
-    schema = ", ".join(["window_start timestamp_ntz", *[f"{c} string" for c in by], "n bigint"])
-    return latest_rows(spark, sink, ["window_start", *by], schema)
+    first = lambda rows: rows.groupBy("node").agg(F.min(F.struct("first_ts", "line_id")).alias("_first")).select("node", "_first.*")
+    return _current(spark, "stream_first_fatal_per_node", out_dir, fatal.select("node", F.col("local_ts").alias("first_ts"), "line_id"), first)
+
+
+def window_entries(lines: DataFrame, length_s: int, slide_s: int | None = None, only: Column | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """A row with ``n`` = 1 for every window (``window_start``) that an on-time entry lies in.
+
+    Windows start at whole multiples of ``slide_s`` (the length, if not given) of the wall clock.
+    """
+    slide = slide_s or length_s
+    entries = on_time(parse_lines(lines, keep=["received_at"]))
+    entries = (entries if only is None else entries.where(only)).select("line_id", "local_ts", *by).dropDuplicates(["line_id"])
+    last = F.timestamp_add("MICROSECOND", F.pmod(wall_micros("local_ts"), F.lit(slide * 1_000_000)) * -1, F.col("local_ts"))
+    starts = F.array(*[F.timestamp_add("SECOND", F.lit(-back), last) for back in range(0, length_s, slide)])
+    return entries.select(F.explode(starts).alias("window_start"), *by, F.lit(1).cast("bigint").alias("n"))
 
 
 def stream_fatal_counts_10min(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """On-time fatal entries per ten-minute window of the wall clock."""
-    return _window_counts(
-        spark, data_dir, "stream_fatal_counts_10min", out_dir, "10 minutes", only=level_is(FATAL)
-    )
+    fatal = window_entries(_lines(spark, data_dir), 600, only=level_is(FATAL))
+    return _current(spark, "stream_fatal_counts_10min", out_dir, fatal, summed, "window_start")
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """On-time entries of any level per calendar hour of the wall clock."""
-    return _window_counts(spark, data_dir, "stream_hourly_counts", out_dir, "1 hour")
+    return _current(spark, "stream_hourly_counts", out_dir, window_entries(_lines(spark, data_dir), 3600), summed, "window_start")
 
 
 def stream_alert_bursts_sliding(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, min_alerts: int = 3
 ) -> DataFrame:
     """Nodes with at least ``min_alerts`` on-time alerts in a five-minute window sliding by a minute."""
-    counts = _window_counts(
-        spark,
-        data_dir,
-        "stream_alert_bursts_sliding",
-        out_dir,
-        "5 minutes",
-        slide="1 minute",
-        only=is_alert(),
-        by=("node",),
-    )
-    return counts.where(F.col("n") >= min_alerts)
+    alerts = window_entries(_lines(spark, data_dir), 300, 60, is_alert(), ("node",))
+    return _current(spark, "stream_alert_bursts_sliding", out_dir, alerts, summed, "window_start").where(F.col("n") >= min_alerts)
+
 
+def alert_minutes(logs: dict[str, DataFrame], gap_s: int = BURST_GAP_S) -> DataFrame:
+    """Alert entries of several streams of raw lines, each as a filled cell of its log and node."""
+
+    def alerts(log: str, lines: DataFrame) -> DataFrame:
+        rows = parse_lines(lines).where(is_alert() & F.col("local_ts").isNotNull())
+        return rows.select(F.lit(log).alias("log"), "line_id", "node", "local_ts")
+
+    seen_once = reduce(DataFrame.unionByName, [alerts(log, lines) for log, lines in logs.items()]).dropDuplicates(["log", "line_id"])
+    ts = F.col("local_ts")
+    return seen_once.select("log", "node", time_cell(ts, gap_s).alias(CELL), ts.alias("first"), ts.alias("end"), F.lit(1).cast("bigint").alias("n"))
+
+
+def merged_minutes(rows: DataFrame) -> DataFrame:
+    """Filled cells from parts of them, in any order."""
+    return rows.groupBy("log", "node", CELL).agg(F.min("first").alias("first"), F.max("end").alias("end"), F.sum("n").alias("n"))
+
+
+def bursts_of_minutes(minutes: DataFrame, gap_s: int = BURST_GAP_S) -> DataFrame:
+    """Each node's alert bursts, from its minutes with alerts."""
+    return sessions_of_cells(minutes, ["log", "node"], gap_s).select("log", "node", F.col("start").alias("burst_start"), F.col("end").alias("burst_end"), "n")
+
+
+def node_burst_sessions_streaming(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alert bursts per node of the log and of the incident spools, as lines arrive in any order.
+
+    The table that is kept current has a row for each minute in which a node raised alerts.
+    Bursts follow from neighbouring minutes, so a late alert extends a burst or joins two
+    without any burst of old having to be found and taken back.
+    """
+    logs = {name: _lines(spark, data_dir, name) for name in ("log_lines", "incident_lines")}
+    return bursts_of_minutes(_current(spark, "node_burst_sessions_streaming", out_dir, alert_minutes(logs), merged_minutes, "first"))

@@ -5,29 +5,21 @@ its progress and state in a checkpoint folder, so a stopped stream resumes
 where it left off: files already processed are not read again and state
 (seen line ids, running counts, open windows) is restored.
 
-Two sinks are used:
-
-* Append sinks write new rows with Spark's file sink, whose commit log makes
-  each micro-batch land exactly once.
-* Changelog sinks record, for aggregations in ``update`` mode, each batch's
-  changed result rows in a folder of their own, keyed by batch id and
-  overwritten if the batch is replayed after a failure.  The current result
-  is the latest recorded row per key, so readers never see a half-applied
-  batch.
+New rows are appended by Spark's file sink, whose commit log makes each micro-batch land
+exactly once. Results that change as lines arrive are kept by ``streaming.current``.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from loglens.schema import RAW_LINE_SCHEMA
-from loglens.sources import fs
 
-BATCH = "_batch"
+# Files taken in one micro-batch, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
 
 
 def file_as_glob(path: str) -> str:
@@ -40,12 +32,9 @@ def file_as_glob(path: str) -> str:
     return os.path.join(folder, f"{name[:-1]}[{name[-1]}]")
 
 
-def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_line_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Raw lines (line_id, source, received_at, value) arriving under ``source``."""
-    reader = spark.readStream.schema(RAW_LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return spark.readStream.schema(RAW_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def run_append(stream: DataFrame, sink: str, checkpoint: str) -> None:
@@ -60,40 +49,6 @@ def run_append(stream: DataFrame, sink: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def run_changelog(stream: DataFrame, sink: str, checkpoint: str) -> None:
-    """Process everything available now, recording each batch's changed rows."""
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .parquet(os.path.join(sink, f"batch={batch_id:012d}"))
-        )
-
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(record)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def latest_rows(spark: SparkSession, sink: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Current result of a changelog sink: the latest recorded row per key."""
-    if not any(n.startswith("batch=") for n in fs.list_names(spark, sink)):
-        return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(sink).drop("batch")
-    if keys:
-        newest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-        latest = changes.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1")
-    else:
-        latest = changes.where(F.col(BATCH) == changes.agg(F.max(BATCH)).scalar())
-    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return latest.select(*columns)
-
-
 def run_with_restart(run: Callable[[], None], restarts: int = 1) -> None:
     """Run a stream, then start it again from its checkpoint ``restarts`` times.
 
