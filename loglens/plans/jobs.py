@@ -340,6 +340,11 @@ def load_legacy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_legacy_csv(tables.csv_lines(spark, data_dir))
 
 
+def legacy_csv_damage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What answers taken from a legacy export of this log would get wrong, line by line."""
+    return Q.legacy_csv_damage(tables.log_lines(spark, data_dir))
+
+
 def partitioned_entry_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write entries partitioned by log_date (null dates in their own partition).
 
