@@ -2,10 +2,14 @@
 
 import datetime as dt
 import itertools
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from loglens.learn.ranking_quality import ranking_quality
 from loglens.operators.components import component_labels
+from loglens.operators.precedence import precedence
 from loglens.operators.sessions import sessions
 from loglens.plans.sequences import fatal_propagation_groups
 
@@ -79,3 +83,29 @@ def test_fatal_propagation_groups_match_pairwise_links(spark):
     want = sorted((n, min(g), len(g)) for g in groups.values() if len(g) >= 2 for n in g)
     got = sorted(tuple(r) for r in fatal_propagation_groups(df).collect())
     assert got == want
+
+
+def test_precedence_matches_all_pairs(spark):
+    rng = random.Random(2)
+    # Times on whole and half seconds, so that some lie exactly on the limit or repeat.
+    events = [(rng.choice("pq"), rng.choice("xyz"), _ts(rng.randrange(120) / 2)) for _ in range(60)] + [("p", None, T0), (None, "x", T0)]
+    known = [e for e in events if None not in e]
+    want = []
+    for sign, fault in itertools.permutations("xyz", 2):
+        pairs = [(i, j, (b[2] - a[2]).total_seconds()) for i, a in enumerate(known) for j, b in enumerate(known)
+                 if (a[1], b[1]) == (sign, fault) and a[0] == b[0] and 0 < (b[2] - a[2]).total_seconds() <= 5]
+        leads = {j: max(lead for _, k, lead in pairs if k == j) for _, j, _ in pairs}
+        total = lambda kind: sum(e[1] == kind for e in known)
+        want.append((sign, fault, total(sign), len({i for i, _, _ in pairs}), total(fault), len(leads), round(sum(leads.values()) / len(leads), 9)))
+    found = precedence(spark.createDataFrame(events, "place string, kind string, ts timestamp_ntz"), "place", "kind", "ts", 5).collect()
+    assert sorted((*r[:6], round(r.mean_lead_s, 9)) for r in found) == sorted(want)
+
+
+def test_ranking_quality_matches_all_pairs(spark):
+    rng = random.Random(3)
+    rows = [(group, rng.random() < 0.4, rng.randrange(40) / 40) for group in "ab" for _ in range(300)] + [("c", True, 0.5)]
+    got = {r.grp: r.auc for r in ranking_quality(spark.createDataFrame(rows, "grp string, hit boolean, score double"), ["grp"], "hit", "score").collect()}
+    assert got.pop("c") is None
+    for group, auc in got.items():
+        hits, others = ([s for g, h, s in rows if g == group and h == kind] for kind in (True, False))
+        assert auc == pytest.approx(sum((a > b) + (a == b) / 2 for a in hits for b in others) / len(hits) / len(others), abs=1e-12)
