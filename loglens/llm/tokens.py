@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from loglens.llm.words import slices, split_words
+from loglens.llm.words import slices, split_words, strings
 
 TOKENIZER = "word_bpe_49k.json"
 KNOWN_WORDS = 300_000
@@ -48,7 +48,7 @@ class WordTokenizer:
         """All ids in order, and the offset of each text's first id (one more than texts)."""
         words, word_offsets = split_words(texts)
         coded = words.dictionary_encode()
-        found = self._ids(coded.dictionary.to_pylist())
+        found = self._ids(strings(coded.dictionary))
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
         which = coded.indices.to_numpy()
