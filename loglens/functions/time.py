@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from loglens.functions.text import _col
 
 SECONDS_PER_DAY = 86400
+# Days from 1970-01-01 to 0001-01-01 and to 9999-12-31.
+FIRST_DAY, LAST_DAY = -719162, 2932896
 
 # Full English weekday names, Monday first.
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -39,13 +41,13 @@ def epoch_utc_date(epoch: Column | str) -> Column:
     """The UTC calendar date containing a Unix-seconds instant.
 
     Uses exact integer floor division, so negative instants fall on the day
-    before 1970-01-01 as they should.  Instants beyond the date range give
-    null.
+    before 1970-01-01 as they should.  Instants outside the years 1 to 9999
+    give null; stamps in milliseconds are such.
     """
     e = _col(epoch)
     steps = F.shiftright(e, 7)  # a day is 675 steps of 128 seconds; no step of this can overflow
     days = (steps - F.pmod(steps, F.lit(SECONDS_PER_DAY >> 7))) / F.lit(SECONDS_PER_DAY >> 7)
-    return F.date_from_unix_date(days.try_cast("int"))
+    return F.when(days.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(days.try_cast("int")))
 
 
 def wall_seconds(ts: Column | str) -> Column:

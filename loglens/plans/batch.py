@@ -1,9 +1,8 @@
 """One entry point that parses the raw log once and writes all six reports.
 
-Parsing is the expensive step, so it runs once: the typed entries (replayed
-copies removed) are written as a Parquet table in the run folder, and every
-report then scans only the columns it uses from that table.  A lost executor
-during a report re-reads the stored entries instead of re-parsing the log.
+Parsing is the expensive step, so it runs once: the typed entries (replayed copies removed) are
+written as a Parquet table in the run folder. One pass over them gives the totals from which all
+six reports follow. A lost executor re-reads stored rows instead of parsing the log again.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.plans import reports as R
+from loglens.plans.totals import Questions, report_facts, totals_of, typed_reports
 from loglens.sources.entries import structure
 from loglens.sources.sinks import write_report
 
@@ -34,23 +34,14 @@ def all_reports(
     error_phrase: str = R.ERROR_WORD,
 ) -> DataFrame:
     """Write the six reports below ``out_dir``; one row per report with its row count."""
-    entries_path = os.path.join(out_dir, "entries")
+    asked = Questions(weekday, level, fault_phrase, resynch_phrase, unit, k, flag, level, prefix_phrase, level, error_phrase)
+    entries_path, totals_path = os.path.join(out_dir, "entries"), os.path.join(out_dir, "totals")
     structure(lines).write.mode("errorifexists").parquet(entries_path)
-    entries = spark.read.parquet(entries_path)
-    reports = {
-        "monday_machine_check_count": R.weekday_fault_count(entries, weekday, level, fault_phrase),
-        "resynch_mean_by_weekday": R.mean_duration_by_weekday(entries, resynch_phrase, unit),
-        "busiest_hours_top5": R.busiest_hours(entries, k),
-        "least_kernrtsp_nodes": R.least_alerting_nodes(entries, flag),
-        "latest_prefix_error_date": R.latest_fault_date(entries, level, prefix_phrase),
-        "fatal_errors_by_node": R.errors_by_node(entries, level, error_phrase),
-    }
+    totals = totals_of(spark.read.parquet(entries_path).select(report_facts(asked).alias("facts")))
+    totals.write.mode("errorifexists").parquet(totals_path)
     counts = []
-    for name, report in reports.items():
+    for name, report in typed_reports(spark.read.schema(totals.schema).parquet(totals_path), asked).items():
         path = write_report(report, os.path.join(out_dir, name))
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("report"), "rows"
-            )
-        )
+        written = spark.read.schema(report.schema).parquet(path)
+        counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
     return reduce(DataFrame.unionByName, counts)

@@ -81,21 +81,28 @@ def added(totals: list[DataFrame], *by: str) -> DataFrame:
     )
 
 
+def typed_reports(totals: DataFrame, asked: Questions) -> dict[str, DataFrame]:
+    """The six reports by name, each with its own columns."""
+    of = lambda report: totals.where(F.col("report") == report)
+    node = F.col("item").alias("node")
+    return {
+        WEEKDAY_COUNT: of(WEEKDAY_COUNT).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")),
+        MEAN_DURATIONS: of(MEAN_DURATIONS).select(F.col("item").alias("weekday"), (F.col("seconds").cast("double") / F.col("n")).alias("avg_seconds")),
+        BUSIEST_HOURS: top_k(of(BUSIEST_HOURS).select(F.col("item").cast("int").alias("hour"), "n"), "n", asked.hours, tie_break=["hour"]),
+        LEAST_ALERTING: min_with_ties(of(LEAST_ALERTING), "n").select(node, "n"),
+        LATEST_DATE: of(LATEST_DATE).agg(F.max("date").alias("latest_date")),
+        NODE_ERRORS: of(NODE_ERRORS).select(node, "n"),
+    }
+
+
 def report_rows(totals: DataFrame, asked: Questions) -> DataFrame:
     """All rows of the six reports as text and number: report, item, value.
 
     item is the weekday, hour, node or date; value the count or mean, null for the date. The
     weekday count and the latest date have a row each even if nothing matches.
     """
-    of = lambda report: totals.where(F.col("report") == report)
-    hours = of(BUSIEST_HOURS).select("report", F.col("item").cast("int").alias("item"), "n")
-    latest = of(LATEST_DATE).agg(F.max("date").cast("string").alias("item"))
-    parts = [
-        of(WEEKDAY_COUNT).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("value")).select(F.lit(WEEKDAY_COUNT).alias("report"), F.lit(asked.weekday).alias("item"), "value"),
-        of(MEAN_DURATIONS).select("report", "item", F.col("seconds").cast("double") / F.col("n")),
-        top_k(hours, "n", asked.hours, tie_break=["item"]).select("report", F.col("item").cast("string"), "n"),
-        min_with_ties(of(LEAST_ALERTING), "n").select("report", "item", "n"),
-        latest.select(F.lit(LATEST_DATE), "item", F.lit(None).cast("double")),
-        of(NODE_ERRORS).select("report", "item", "n"),
-    ]
-    return reduce(DataFrame.union, [part.toDF("report", "item", "value").withColumn("value", F.col("value").cast("double")) for part in parts])
+    reports = typed_reports(totals, asked)
+    reports[WEEKDAY_COUNT] = reports[WEEKDAY_COUNT].select(F.lit(asked.weekday), "n")
+    reports[LATEST_DATE] = reports[LATEST_DATE].select("latest_date", F.lit(None))
+    rows = [rows.select(F.lit(name).alias("report"), F.col(rows.columns[0]).cast("string").alias("item"), F.col(rows.columns[1]).cast("double").alias("value")) for name, rows in reports.items()]
+    return reduce(DataFrame.unionByName, rows)

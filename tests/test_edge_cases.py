@@ -4,7 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from loglens.functions.time import epoch_utc_date
 from loglens.functions.parse import parse_integer, parse_local_ts, parse_log_date
+from loglens.learn import jobs as learn
 from loglens.learn.models import log_sequence_anomalies
 from loglens.plans.clocks import epoch_clock_mismatch, epoch_to_utc_date
 from loglens.schema import RAW_LINE_SCHEMA
@@ -26,6 +28,20 @@ def test_extreme_epochs(spark):
     assert {r.line_id: r.offset_s is None for r in epoch_clock_mismatch(entries).collect()} == {1: True, 2: False, 3: False}
 
 
+def test_epochs_outside_the_calendar_have_no_date(spark):
+    # The first is a stamp in milliseconds; the others are the last and first seconds of the calendar, and one beyond each.
+    stamps = [1117838570000, 253402300799, 253402300800, -62135596800, -62135596801]
+    dates = spark.createDataFrame([(s,) for s in stamps], "e long").select(epoch_utc_date("e")).collect()
+    assert [d[0] for d in dates] == [None, dt.date(9999, 12, 31), None, dt.date(1, 1, 1), None]
+
+
+def test_models_on_an_empty_log(spark, tmp_path):
+    lines = spark.createDataFrame([], RAW_LINE_SCHEMA)
+    lines.write.parquet(str(tmp_path / "log_lines.parquet"))
+    for job in (learn.alert_line_classifier, learn.alert_category_classifier, learn.alert_classifier_quality_report, learn.fatal_next_hour_forecast, learn.node_profile_clusters):
+        assert job(spark, str(tmp_path)).collect() == []
+
+
 def test_sequences_cross_hours(spark):
     start = dt.datetime(2005, 7, 4, 1, 59)
     rows = [(i, node, start + dt.timedelta(minutes=i), text) for i, (node, text) in enumerate([("a", "x"), ("a", "y"), ("b", "x"), ("a", "x"), ("c", "y")])]
