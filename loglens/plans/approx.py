@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.predicates import level_is
 from loglens.functions.time import hour_of
+from loglens.operators.count_min import counters, estimates
 from loglens.operators.dedupe import distinct_lines
 from loglens.operators.ranking import top_k
 from loglens.plans.reports import FATAL, weekday_durations
@@ -71,18 +72,21 @@ def message_template(c: str = "message"):
 def heavy_message_templates(entries: DataFrame, k: int = 20) -> DataFrame:
     """The k most frequent digit-masked templates with their counts.
 
-    Counts are exact, which meets any one-sided error budget; per-task
-    partial aggregation keeps one row per template per task in the shuffle.
+    Templates are counted by a 64-bit code, so that no text is shuffled; the texts of the k
+    codes are fetched afterwards. Templates that share a code would raise a count, never lower it.
     """
-    rows = entries.select("line_id", message_template().alias("template"))
-    counts = distinct_lines(rows).groupBy("template").agg(F.count(F.lit(1)).alias("count_est"))
-    return top_k(counts, "count_est", k, tie_break=["template"])
+    template = message_template()
+    codes = distinct_lines(entries.select("line_id", F.xxhash64(template).alias("code")))
+    heavy = top_k(codes.groupBy("code").agg(F.count(F.lit(1)).alias("count_est")), "count_est", k, tie_break=["code"])
+    texts = entries.select(template.alias("template")).withColumn("code", F.xxhash64("template"))
+    found = texts.join(F.broadcast(heavy), "code").groupBy("code", "count_est").agg(F.min("template").alias("template"))
+    return found.select("template", "count_est")
 
 
 def fatal_counts_by_node(entries: DataFrame) -> DataFrame:
-    """Per-node fatal entry counts (exact, so never below the true count)."""
+    """Fatal entries per node, from a summary of fixed size: never below the true count, and rarely far above."""
     fatal = distinct_lines(entries.where(level_is(FATAL)).select("line_id", "node"))
-    return fatal.groupBy("node").agg(F.count(F.lit(1)).alias("n_est"))
+    return estimates(entries.where(level_is(FATAL)).select("node").distinct(), "node", counters(fatal, "node"))
 
 
 def sample_lines(lines: DataFrame, fraction: float, seed: int = 17) -> DataFrame:

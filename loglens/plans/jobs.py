@@ -26,7 +26,7 @@ from loglens.plans.refresh import refresh_by_month
 from loglens.plans.totals import Questions, report_facts, report_rows, totals_of
 from loglens.plans.sql_views import ENTRIES_BY_PHRASE_SQL, LATEST_FAULT_SQL, register_view
 from loglens.sources import tables
-from loglens.sources.archive import entries_as_archive_rows, seed_archive
+from loglens.sources.archive import current_version, entries_as_archive_rows, seed_archive
 from loglens.sources.archive import merge_into_archive as merge_archive
 from loglens.sources.csv_formats import parse_legacy_csv, read_quoted_csv, write_quoted_csv
 from loglens.sources.entries import parse_lines, structure
@@ -359,13 +359,16 @@ def partitioned_entry_table(spark: SparkSession, data_dir: str, out_dir: str | N
     return written.groupBy("log_date").agg(F.count(F.lit(1)).alias("n"))
 
 
-def merge_into_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge newly parsed entries into a copy of the archive; rerunning adds nothing."""
-    root = run_dir(spark, "merge_into_archive", out_dir)
-    seed_archive(spark, root, tables.log_archive(spark, data_dir))
-    new_rows = entries_as_archive_rows(tables.log_lines(spark, data_dir))
-    merge_archive(spark, root, new_rows)
-    return merge_archive(spark, root, new_rows)
+def merge_into_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None, archive: str | None = None) -> DataFrame:
+    """Merge newly parsed entries into the versioned archive at ``archive``; merging them again adds nothing.
+
+    An archive without a version, such as the fresh one below ``out_dir`` that is used by
+    default, starts with the stored archive table.
+    """
+    root = archive or run_dir(spark, "merge_into_archive", out_dir)
+    if current_version(spark, root) is None:
+        seed_archive(spark, root, tables.log_archive(spark, data_dir))
+    return merge_archive(spark, root, entries_as_archive_rows(tables.log_lines(spark, data_dir)))
 
 
 # --- SQL over registered views -------------------------------------------------------
