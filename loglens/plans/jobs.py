@@ -25,6 +25,7 @@ from loglens.plans.batch import all_reports
 from loglens.plans.refresh import refresh_by_month
 from loglens.plans.totals import Questions, report_facts, report_rows, totals_of
 from loglens.plans.sql_views import ENTRIES_BY_PHRASE_SQL, LATEST_FAULT_SQL, register_view
+from loglens.plans.withdrawal import changed_rows, load_lines, withdraw_files, write_current_reports
 from loglens.sources import tables
 from loglens.sources.archive import current_version, entries_as_archive_rows, seed_archive
 from loglens.sources.archive import merge_into_archive as merge_archive
@@ -440,6 +441,16 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str, out_dir: str
     return refresh_by_month(tables.log_lines(spark, data_dir), run_dir(spark, "incremental_report_refresh", out_dir))
 
 
+def withdraw_spool_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, prefix: str = "spool/c3/") -> DataFrame:
+    """Load the log, take out all files whose name starts with ``prefix``, and return the report rows that this changes."""
+    root = run_dir(spark, "withdraw_spool_files", out_dir)
+    lines, store = tables.log_lines(spark, data_dir), f"{root}/store"
+    load_lines(lines, store)
+    before = write_current_reports(spark, store, f"{root}/before")
+    withdraw_files(lines.where(F.col("source").startswith(prefix)), store)
+    return changed_rows(before, write_current_reports(spark, store, f"{root}/after"))
+
+
 def text_log_answers(spark: SparkSession, paths: str | list[str], out_dir: str, asked: Questions = Questions()) -> DataFrame:
     """Answer the six reports' questions on plain text log files, as one CSV report with a header below ``out_dir``.
 

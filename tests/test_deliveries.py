@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.plans import refresh
+from helpers import duck, duck_rows, spark_rows
+from loglens.plans import jobs, refresh, withdrawal
+from loglens.plans.reference_sql import reference_sql
 from loglens.plans.totals import Questions
 from loglens.schema import RAW_LINE_SCHEMA
 from loglens.sources import strict
@@ -97,3 +99,25 @@ def test_reports_without_any_match(spark, tmp_path):
     assert rows == {("monday_machine_check_count", "Monday", 0.0), ("latest_prefix_error_date", None, None)}
     with pytest.raises(ValueError, match="other questions"):
         refresh.refresh_reports(lines, str(tmp_path), "b", Questions(weekday="Friday"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_withdrawn_files_change_the_reports_as_if_never_loaded(spark, data_root, folder):
+    con, sql = duck(f"{data_root}/{folder}"), reference_sql("incremental_report_refresh")
+    before = {row[:2]: row[2] for row in duck_rows(con, sql)[1]}
+    without = sql.replace("FROM log_lines GROUP BY", "FROM log_lines WHERE NOT starts_with(source, 'spool/c3/') GROUP BY")
+    after = {row[:2]: row[2] for row in duck_rows(con, without)[1]}
+    want = [(*key, "gone" if key not in after else "new" if key not in before else "changed", before.get(key), after.get(key))
+            for key in before.keys() | after.keys() if key not in before or key not in after or before[key] != after[key]]
+    assert want and sorted(spark_rows(jobs.withdraw_spool_files(spark, f"{data_root}/{folder}")), key=str) == sorted(want, key=str)
+
+
+def test_withdrawing_twice_and_unknown_files(spark, tmp_path):
+    store = str(tmp_path / "store")
+    withdrawal.load_lines(_lines(spark, FILES), store)
+    withdrawal.load_lines(_lines(spark, {"later": [_line(7)]}), store)
+    names = spark.createDataFrame([("good",), ("never delivered",)], "source string")
+    for _ in range(2):
+        withdrawal.withdraw_files(names, store)
+        assert {r.log_date.day for r in withdrawal.current_entries(spark, store).collect()} == {4, 5, 6, 7}
+        assert withdrawal.current_entries(spark, store).count() == 4
