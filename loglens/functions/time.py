@@ -73,8 +73,13 @@ def wall_seconds_exact(ts: Column | str) -> Column:
 
 
 def wall_micros(ts: Column | str) -> Column:
-    """Microseconds from 1970-01-01 00:00:00 to a zone-less timestamp, as a 64-bit integer."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), _col(ts))
+    """Microseconds from 1970-01-01 00:00:00 to a zone-less timestamp, as a 64-bit integer.
+
+    ``timestamp_diff`` would read both in the session's time zone and shift hours that daylight saving skips.
+    """
+    t = _col(ts)
+    minutes = F.unix_date(t.cast("date")).cast("bigint") * F.lit(SECONDS_PER_DAY // 60) + F.hour(t) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
 
 
 def truncate_ntz(ts: Column | str, unit: str) -> Column:

@@ -17,6 +17,7 @@ from loglens.operators.dedupe import delivery_counts, distinct_lines
 from loglens.operators.pairing import pair_by_content
 from loglens.plans import approx as A
 from loglens.plans import clocks as C
+from loglens.plans import incidents as I
 from loglens.plans import profiles as P
 from loglens.plans import quality as Q
 from loglens.plans import reports as R
@@ -24,6 +25,7 @@ from loglens.plans import sequences as S
 from loglens.plans.batch import all_reports
 from loglens.plans.refresh import refresh_by_month
 from loglens.plans.totals import Questions, report_facts, report_rows, totals_of
+from loglens.plans.severity import message_severity_changes as severity_changes
 from loglens.plans.sql_views import ENTRIES_BY_PHRASE_SQL, LATEST_FAULT_SQL, register_view
 from loglens.plans.withdrawal import changed_rows, load_lines, withdraw_files, write_current_reports
 from loglens.sources import tables
@@ -280,6 +282,29 @@ def node_hour_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.node_hour_anomalies(entries_of(spark, data_dir))
 
 
+def message_severity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message templates that became more or less often fatal at some date."""
+    return severity_changes(entries_of(spark, data_dir))
+
+
+# --- incidents -----------------------------------------------------------------------
+
+
+def _incident_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.entries_of_logs({"log_lines": tables.log_lines(spark, data_dir), "incident_lines": tables.incident_lines(spark, data_dir)})
+
+
+def incident_case_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return, for every incident, what its midplane logged from an hour before to its end."""
+    files = I.case_files(_incident_entries(spark, data_dir))
+    return read_report(spark, write_report(files, run_dir(spark, "incident_case_files", out_dir), single_file=False))
+
+
+def fault_free_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a midplane stays free of faults for so many hours after an incident."""
+    return I.fault_free_times(_incident_entries(spark, data_dir))
+
+
 # --- raw line quality ----------------------------------------------------------------
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from loglens.functions.time import epoch_utc_date
+from loglens.functions.time import epoch_utc_date, wall_micros
 from loglens.functions.parse import parse_integer, parse_local_ts, parse_log_date
 from loglens.learn import jobs as learn
 from loglens.learn.models import log_sequence_anomalies
@@ -60,3 +60,10 @@ def test_a_line_from_the_future_drops_no_others(spark, tmp_path):
         spark.createDataFrame(rows, RAW_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(str(folder))
     counts = stream_hourly_counts(spark, str(tmp_path)).where(F.year("window_start") == 2005)
     assert sorted(r.n for r in counts.collect()) == [3, 3, 3, 3]
+
+
+def test_microseconds_ignore_the_session_zone(spark):
+    # The session's zone skips this hour; years before 1970 count backwards.
+    times = [dt.datetime(2006, 4, 2, 2, 12, 47, 20897), dt.datetime(1969, 12, 31, 23, 59, 59, 999999)]
+    found = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz").select(wall_micros("t")).collect()
+    assert [f[0] for f in found] == [(t - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1) for t in times]
