@@ -52,14 +52,18 @@ def session_cells(
     return joined_cells(filled_cells(df, keys, ts, gap_s), keys, gap_s, bucket_s, start_col)
 
 
+def _joined_in_spans(cells: DataFrame, keys: list[str], gap_s: int, bucket_s: int) -> DataFrame:
+    """Cells with their span (``_span``) and the start of their session as far as it lies in the span (``_start``)."""
+    cells = cells.withColumn("_span", F.col(CELL) - F.pmod(F.col(CELL), F.lit(bucket_s * 1_000_000)))
+    in_span = Window.partitionBy(*keys, "_span").orderBy(CELL)
+    cells = cells.withColumn("_starts", F.when(_apart(F.lag("end").over(in_span), F.col("first"), gap_s), F.col("first")))
+    return cells.withColumn("_start", F.max("_starts").over(in_span.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+
 def joined_cells(cells: DataFrame, keys: Sequence[str], gap_s: int, bucket_s: int = DAY_S, start_col: str = "session_start") -> DataFrame:
     """The start of each filled cell's session."""
     keys, span = list(keys), "_span"
-    cells = cells.withColumn(span, F.col(CELL) - F.pmod(F.col(CELL), F.lit(bucket_s * 1_000_000)))
-    in_span = Window.partitionBy(*keys, span).orderBy(CELL)
-    cells = cells.withColumn("_starts", F.when(_apart(F.lag("end").over(in_span), F.col("first"), gap_s), F.col("first")))
-    cells = cells.withColumn("_start", F.max("_starts").over(in_span.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
+    cells = _joined_in_spans(cells, keys, gap_s, bucket_s)
     over_spans = Window.partitionBy(*keys).orderBy(span)
     spans = cells.groupBy(*keys, span).agg(F.min("first").alias("_head"), F.max("end").alias("_end"), F.max("_start").alias("_latest"))
     spans = spans.withColumn("_new", _apart(F.lag("_end").over(over_spans), F.col("_head"), gap_s))
@@ -79,5 +83,17 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_s: int, bucket_s:
 
 
 def sessions_of_cells(cells: DataFrame, keys: Sequence[str], gap_s: int, bucket_s: int = DAY_S) -> DataFrame:
-    """One row per session of filled cells: keys, ``start``, ``end`` and ``n`` events."""
-    return joined_cells(cells, keys, gap_s, bucket_s, "start").groupBy(*keys, "start").agg(F.max("end").alias("end"), F.sum("n").alias("n"))
+    """One row per session of filled cells: keys, ``start``, ``end`` and ``n`` events.
+
+    Where there are keys, what is left of each key's spans is few enough to be joined in one
+    window, without reading the cells twice.
+    """
+    keys, ends = list(keys), (F.max("end").alias("end"), F.sum("n").alias("n"))
+    if not keys:
+        return joined_cells(cells, keys, gap_s, bucket_s, "start").groupBy("start").agg(*ends)
+    pieces = _joined_in_spans(cells, keys, gap_s, bucket_s).groupBy(*keys, "_span", "_start").agg(*ends)
+    of_key = Window.partitionBy(*keys).orderBy("_start")
+    starts = F.when(_apart(F.lag("end").over(of_key), F.col("_start"), gap_s), F.col("_start"))
+    pieces = pieces.withColumn("_starts", starts)
+    start = F.max("_starts").over(of_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return pieces.withColumn("start", start).groupBy(*keys, "start").agg(*ends)

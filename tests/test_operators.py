@@ -44,6 +44,8 @@ def test_sessions_match_brute_force_across_bucket_borders(spark):
     for bucket in (1, 60, 3600):
         got = sessions(df, ["node"], "ts", 60, bucket_s=bucket).select("node", "start", "end", "n")
         assert sorted(tuple(r) for r in got.collect()) == _brute_sessions(rows, 60)
+        together = sessions(df, [], "ts", 60, bucket_s=bucket).select(F.lit("all"), "start", "end", "n")
+        assert sorted(tuple(r) for r in together.collect()) == _brute_sessions([("all", t) for _, t in rows], 60)
 
 
 def test_component_labels_follow_long_chains(spark):
