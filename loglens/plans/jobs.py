@@ -324,7 +324,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     one of them.
     """
     root = run_dir(spark, "quarantine_bad_lines", out_dir)
-    classified = Q.classify_lines(tables.log_lines(spark, data_dir)).checkpoint(eager=True)
+    classified = distinct_lines(Q.classify_lines(tables.log_lines(spark, data_dir))).checkpoint(eager=True)
     valid, quarantine = Q.split_classified(classified)
     valid.write.parquet(f"{root}/entries")
     quarantine.write.parquet(f"{root}/quarantine")
