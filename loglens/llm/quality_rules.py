@@ -2,8 +2,10 @@
 
 Every rule looks at one measure of a text and votes for good, votes for bad, or
 abstains. No labels are used: expectation-maximisation over the counts of vote patterns
-estimates how often each rule votes rightly, and a text is kept if its posterior
-probability of being good reaches one half. All text work is built-in SQL functions.
+estimates how often each rule votes rightly, on good texts and on bad ones. The two differ:
+a rule that looks for one fault clears nearly all good texts, but also the bad ones with
+another fault. A text is kept if its posterior probability of being good reaches one half.
+All text work is built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -18,20 +20,18 @@ COMMON = r"""[\p{L}\s0-9.,;:'"()@/_+=?-]+"""  # letters, digits and marks of ord
 REPEAT_WINDOW = 5
 EM_ROUNDS = 12
 PRIOR_GOOD = 0.8
-PRIOR_ACCURACY = 0.9
+PRIOR_RIGHT = {"good": 0.95, "bad": 0.6}
 PRIOR_WEIGHT = 20.0
 
-#: Rules that vote for bad where a measure reaches a mark, and those that vote for good where it stays under one.
-BAD_FROM = {
-    "symbols": ("n_symbols / word_chars", 0.04),
-    "marks": ("n_marks / n_words", 0.5),
-    "repeats": ("n_repeat_words / n_words", 0.25),
-    "repeated_lines": ("n_dup_lines / n_lines", 0.5),
-    "shouts": ("n_shouts / n_words", 0.1),
-    "same_words": ("1 - n_distinct / least(n_words, 50 + n_words / 4)", 0.5),
+#: What each rule measures, under which value it votes for good, and from which on for bad. Between the two it abstains.
+RULES = {
+    "symbols": ("n_symbols / word_chars", 0.005, 0.04),
+    "marks": ("n_marks / n_words", 0.1, 0.3),
+    "repeats": ("n_repeat_words / n_words", 0.1, 0.25),
+    "repeated_lines": ("n_dup_lines / n_lines", 0.1, 0.5),
+    "shouts": ("n_shouts / n_words", 0.02, 0.1),
+    "same_words": ("1 - n_distinct / least(n_words, 50 + n_words / 4)", 0.3, 0.5),
 }
-GOOD_BELOW = {"plain_prose": ("greatest(n_marks / n_words, 10 * n_repeat_words / n_words)", 0.3)}
-RULES = [*BAD_FROM, *GOOD_BELOW]
 
 
 def _length_of_all(characters: str, text: str) -> Column:
@@ -88,41 +88,44 @@ def measured_texts(documents: DataFrame) -> DataFrame:
 def voted(measured: DataFrame) -> DataFrame:
     """A column for each rule: 1 for good, 0 for bad, null where it abstains. Texts without words get no vote."""
     value = lambda measure: F.expr(f"CASE WHEN n_words > 0 THEN {measure} END")
-    bad = {f"vote_{name}": F.when(value(measure) >= mark, 0) for name, (measure, mark) in BAD_FROM.items()}
-    good = {f"vote_{name}": F.when(value(measure) < mark, 1) for name, (measure, mark) in GOOD_BELOW.items()}
-    return measured.withColumns(bad | good)
+    return measured.withColumns({
+        f"vote_{name}": F.when(value(measure) < good, 1).when(value(measure) >= bad, 0) for name, (measure, good, bad) in RULES.items()
+    })
 
 
-def quality_probability(prior: float, accuracy: dict[str, float]) -> Column:
-    """Posterior probability of good, from the share of good texts and how often each rule's votes are right."""
+def quality_probability(prior: float, right: dict[str, dict[str, float]]) -> Column:
+    """Posterior probability of good, from the share of good texts and how often each rule's votes are right in either class."""
     good, bad = F.lit(prior), F.lit(1 - prior)
-    for name, right in accuracy.items():
-        vote = F.col(f"vote_{name}")
-        good *= F.when(vote == 1, right).when(vote == 0, 1 - right).otherwise(1.0)
-        bad *= F.when(vote == 1, 1 - right).when(vote == 0, right).otherwise(1.0)
+    for name in RULES:
+        vote, on_good, on_bad = F.col(f"vote_{name}"), right["good"][name], right["bad"][name]
+        good *= F.when(vote == 1, on_good).when(vote == 0, 1 - on_good).otherwise(1.0)
+        bad *= F.when(vote == 1, 1 - on_bad).when(vote == 0, on_bad).otherwise(1.0)
     return good / (good + bad)
 
 
-def fitted(votes: DataFrame) -> tuple[float, dict[str, float]]:
-    """Share of good texts and accuracies of the rules, found by expectation-maximisation.
+def fitted(votes: DataFrame) -> tuple[float, dict[str, dict[str, float]]]:
+    """Share of good texts, and how often each rule votes rightly on good and on bad texts.
 
-    It runs over the counts of vote patterns, at most two to the power of the number of
-    rules, however many the texts. Each rule starts out as right nine times in ten and
-    keeps that as a weak prior, which also settles which class is the good one.
+    Expectation-maximisation runs over the counts of vote patterns, at most three to the power
+    of the number of rules, however many the texts. The starting values stay as a weak prior,
+    which also settles which class is the good one. A vote for bad never becomes a sign of
+    good: a rule that would be reversed counts for nothing instead.
     """
     patterns = kept(votes.groupBy(*(f"vote_{n}" for n in RULES)).agg(F.count("*").alias("n")).coalesce(1), "vote-patterns")
-    prior, accuracy = PRIOR_GOOD, dict.fromkeys(RULES, PRIOR_ACCURACY)
+    prior, right = PRIOR_GOOD, {c: dict.fromkeys(RULES, start) for c, start in PRIOR_RIGHT.items()}
     for _ in range(EM_ROUNDS):
-        good = quality_probability(prior, accuracy)
-        right = {n: F.when(F.col(f"vote_{n}") == 1, good).when(F.col(f"vote_{n}") == 0, 1 - good) for n in RULES}
+        good = quality_probability(prior, right)
+        share = {"good": good * F.col("n"), "bad": (1 - good) * F.col("n")}
         found = patterns.agg(
-            F.sum("n").alias("texts"), F.sum(good * F.col("n")).alias("good"),
-            *(F.sum(right[n] * F.col("n")).alias(f"{n}_right") for n in RULES),
-            *(F.sum(F.when(F.col(f"vote_{n}").isNotNull(), F.col("n"))).alias(f"{n}_votes") for n in RULES),
+            F.sum("n").alias("texts"), F.sum(share["good"]).alias("good"),
+            *(F.sum(F.when(F.col(f"vote_{n}") == v, share[c])).alias(f"{n}_{c}_right") for n in RULES for c, v in (("good", 1), ("bad", 0))),
+            *(F.sum(F.when(F.col(f"vote_{n}").isNotNull(), share[c])).alias(f"{n}_{c}_votes") for n in RULES for c in PRIOR_RIGHT),
         ).first()
-        prior = ((found.good or 0) + PRIOR_WEIGHT * PRIOR_GOOD) / ((found.texts or 0) + PRIOR_WEIGHT)
-        accuracy = {n: ((found[f"{n}_right"] or 0) + PRIOR_WEIGHT * PRIOR_ACCURACY) / ((found[f"{n}_votes"] or 0) + PRIOR_WEIGHT) for n in RULES}
-    return prior, accuracy
+        smoothed = lambda part, whole, start: ((part or 0) + PRIOR_WEIGHT * start) / ((whole or 0) + PRIOR_WEIGHT)
+        prior = smoothed(found.good, found.texts, PRIOR_GOOD)
+        right = {c: {n: smoothed(found[f"{n}_{c}_right"], found[f"{n}_{c}_votes"], start) for n in RULES} for c, start in PRIOR_RIGHT.items()}
+        right["bad"] = {n: max(r, 1 - right["good"][n]) for n, r in right["bad"].items()}
+    return prior, right
 
 
 def rule_verdicts(documents: DataFrame) -> DataFrame:

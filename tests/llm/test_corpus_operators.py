@@ -17,7 +17,7 @@ from loglens.llm.decontamination import benchmark_leaks
 from loglens.llm.ngram_join import near_copy_groups
 from loglens.llm.packing import best_plan, pack_documents
 from loglens.llm.passage_attention import fit_quality, quality_scores
-from loglens.llm.quality_rules import rule_verdicts
+from loglens.llm.quality_rules import RULES, fitted, rule_verdicts
 from loglens.llm.repeated_passages import without_repeated_passages
 from loglens.llm.sharding import balanced_shards, write_shards
 from loglens.llm.token_totals import CHANGE_SCHEMA, TokenTotals
@@ -204,11 +204,52 @@ def test_rules_count_and_judge(spark, documents, texts, nothing):
         covered = {k + j for k, run in enumerate(runs) if seen[run] > 1 for j in range(5)}
         lines = [x for x in (text or "").split("\n") if words_of(x)]
         r = found[i]
-        assert (r.n_words, r.word_chars, r.n_repeat_words, r.n_dup_lines) == (len(w), sum(map(len, w)), len(covered), len(lines) - len(set(lines)))
+        symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_repeat_words, r.n_dup_lines) == (len(w), sum(map(len, w)), symbols, len(covered), len(lines) - len(set(lines)))
         assert r.base_failed == (len(w) < 10 or 5 * len(covered) > len(w)) and not (r.base_failed and r.kept)
     assert rule_verdicts(nothing).count() == 0
 
 
+def plain_estimate(votes):
+    """The share of good texts and both rates of each rule, by the same estimate over single texts."""
+    prior, good_right, bad_right = 0.8, [0.95] * len(RULES), [0.6] * len(RULES)
+    for _ in range(12):
+        posterior = []
+        for row in votes:
+            good, bad = prior, 1 - prior
+            for vote, g, b in zip(row, good_right, bad_right):
+                if vote is not None:
+                    good, bad = good * (g if vote else 1 - g), bad * (1 - b if vote else b)
+            posterior.append(good / (good + bad))
+        prior = (sum(posterior) + 16) / (len(votes) + 20)
+        for k in range(len(RULES)):
+            cast = [(row[k], q) for row, q in zip(votes, posterior) if row[k] is not None]
+            good_right[k] = (sum(q for v, q in cast if v) + 19) / (sum(q for _, q in cast) + 20)
+            bad_right[k] = max((sum(1 - q for v, q in cast if not v) + 12) / (sum(1 - q for _, q in cast) + 20), 1 - good_right[k])
+    return [prior, *good_right, *bad_right]
+
+
+def test_rule_accuracies_match_a_plain_estimate(spark):
+    rng = random.Random(8)
+    votes = []
+    for _ in range(400):  # the last rule votes at random, the one before against the truth
+        good = rng.random() < 0.7
+        row = [int(good if rng.random() < 0.8 else not good) for _ in RULES]
+        row[-2:] = int(not good), rng.randrange(2)
+        votes.append([None if rng.random() < 0.2 else v for v in row])
+    table = spark.createDataFrame(votes, ", ".join(f"vote_{n} int" for n in RULES))
+    prior, right = fitted(table)
+    assert [prior, *right["good"].values(), *right["bad"].values()] == pytest.approx(plain_estimate(votes))
+    assert all(right["good"][n] + right["bad"][n] >= 1 - 1e-9 for n in RULES)
+
+
+def test_rules_reject_junk_that_passes_the_base_test(spark, sf001):
+    found = rule_verdicts(spark.read.parquet(f"{sf001}/documents.parquet")).where("NOT base_failed")
+    labelled = found.select("doc_id", "kept").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
+    kept = {r.quality: r.share for r in labelled.where("quality IS NOT NULL").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] < 0.1 and kept[1] > 0.98
+
+
 def held_out_auc(scored, label):
     rows = sorted((r.score, r[label]) for r in scored.collect())
     good = [k for k, (_, y) in enumerate(rows, 1) if y == 1]
