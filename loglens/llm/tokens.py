@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import PurePath
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from loglens.llm.words import slices, split_words, strings
 
 TOKENIZER = "word_bpe_49k.json"
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 400_000
+JOINED_WORDS = 500
+BORDER = "\x01"
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -24,10 +27,11 @@ def tokenizer_path(path: str | None = None) -> str:
 
 
 class WordTokenizer:
-    """Encodes texts word by word, and remembers the ids of up to 300,000 words.
+    """Encodes texts word by word, and remembers the ids of up to 400,000 words.
 
-    That gives the ids of whole texts because this kind of tokenizer drops white space and
-    never joins characters across it.
+    That gives the ids of whole texts because this kind of tokenizer ignores case, drops white
+    space, never joins characters across it, and always parts letters and digits from marks.
+    So words are folded and parted before they are looked up, which leaves fewer to encode.
     """
 
     def __init__(self, path: str) -> None:
@@ -35,28 +39,47 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, list[int]] = {}
-
-    def _ids(self, words: list[str]) -> list[list[int]]:
-        if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
-        new = [w for w in words if w not in self._known]
-        self._known.update(zip(new, (e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [self._known[w] for w in words]
+        self._special = "|".join(re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values())
+        (self._border,) = self._tokenizer.encode(BORDER, add_special_tokens=False).ids
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}
+        self._ids, self._ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words. Many are encoded at once, with a mark between them that none of them holds."""
+        plain, marked = [w for w in words if BORDER not in w], [w for w in words if BORDER in w]
+        joined = [f" {BORDER} ".join([*plain[i : i + JOINED_WORDS], ""]) for i in range(0, len(plain), JOINED_WORDS)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *self._encoded(joined)])
+        borders = np.flatnonzero(ids == self._border)
+        single = self._encoded(marked)
+        ends = np.concatenate([borders - np.arange(len(borders)), len(ids) - len(borders) + np.cumsum([len(x) for x in single], dtype=np.int64)])
+        self._known.update(zip(plain + marked, range(len(self._known), len(self._known) + len(words))))
+        self._ends = np.concatenate([self._ends, self._ends[-1] + ends])
+        self._ids = np.concatenate([self._ids, np.delete(ids, borders), *single])
+
+    def _parted(self, texts: pa.Array) -> pa.Array:
+        """Texts in lower case with a space between letters or digits and the marks after them, but for those with special tokens."""
+        parted = pc.replace_substring_regex(pc.ascii_lower(texts), r"([0-9a-z])([!-/:-@\[-`{-~])", r"\1 \2")
+        return pc.if_else(pc.match_substring_regex(texts, self._special, ignore_case=True), texts, parted) if self._special else parted
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the offset of each text's first id (one more than texts)."""
-        words, word_offsets = split_words(texts)
+        words, word_offsets = split_words(self._parted(texts))
         coded = words.dictionary_encode()
-        found = self._ids(strings(coded.dictionary))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
-        which = coded.indices.to_numpy()
-        counts = sizes[which]
+        distinct = strings(coded.dictionary)
+        if len(self._known) > KNOWN_WORDS:
+            self._forget()
+        self._learn([w for w in distinct if w not in self._known])
+        place = np.fromiter(map(self._known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        counts = self._ends[place + 1] - self._ends[place]
         ends = np.concatenate(([0], np.cumsum(counts)))
-        first = np.cumsum(sizes) - sizes
-        take = np.arange(ends[-1]) + np.repeat(first[which] - ends[:-1], counts)
-        return ids[take], ends[word_offsets]
+        take = np.arange(ends[-1]) + np.repeat(self._ends[place] - ends[:-1], counts)
+        return self._ids[take], ends[word_offsets]
 
 
 @lru_cache(maxsize=1)

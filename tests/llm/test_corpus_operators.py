@@ -21,7 +21,7 @@ from loglens.llm.quality_rules import RULES, fitted, rule_verdicts
 from loglens.llm.repeated_passages import without_repeated_passages
 from loglens.llm.sharding import balanced_shards, write_shards
 from loglens.llm.token_totals import CHANGE_SCHEMA, TokenTotals
-from loglens.llm.tokens import token_counts, tokenizer_path
+from loglens.llm.tokens import WordTokenizer, token_counts, tokenizer_path
 from loglens.llm.toxic_spans import ToxicField, fit_toxicity, toxicity_scores, word_features
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, label string, id long"
@@ -115,6 +115,16 @@ def test_packing_keeps_every_token(documents, texts, nothing):
     assert pack_documents(nothing).count() == 0
 
 
+def test_word_ids_are_those_of_whole_texts():
+    rng = random.Random(2)  # made-up texts of letters, marks, white space and controls that could be parted wrongly
+    pieces = [*"aAbsStrd'’.,!?-_*%$<|>/\\`~^@[]{}()0 19\t\n\x01\x02éÉßİıKñ中م😀\u0301\u0308\u00a0\u200b\u2028ﬁǅ", "'s", "'RE", "<|endoftext|>", "<|EndOfText|>"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(5000)] + [None]
+    ids, offsets = WordTokenizer(tokenizer_path()).encode(pa.array(texts))
+    plain = Tokenizer.from_file(tokenizer_path())
+    for k, text in enumerate(texts):
+        assert ids[offsets[k] : offsets[k + 1]].tolist() == plain.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
 def test_plan_is_near_the_bound():
     rng = random.Random(5)
     counts = Counter(min(4096, int(rng.lognormvariate(6.5, 1)) + 1) for _ in range(20_000))
