@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.llm.storage import small_batches
 from loglens.llm.words import gram_codes, mix, slices, word_codes
 
 SHINGLE_WORDS = 5
@@ -167,6 +168,7 @@ def _first_shingles() -> Column:
 
 def similar_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
     """doc_id, text_code, start, item_id and similarity of windows that are similar to an item; a pair may come more than once."""
+    small_batches(documents.sparkSession)
     left = document_windows(documents, items).withColumn("whole", _whole()).select("*", F.inline(F.when(F.col("whole"), _first_shingles()).otherwise(_blocks())))
     right = item_windows(items).select("*", F.inline(F.concat(_blocks(), _first_shingles()))).select("item_id", "length", "block", "bits", F.col("fingerprint").alias("item_print"), F.col("shingles").alias("item_shingles"))
     near = left.join(right, ["length", "block", "bits"]).where(F.col("whole") | (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS))

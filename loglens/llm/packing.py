@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.storage import kept
+from loglens.llm.storage import kept, small_batches
 from loglens.llm.tokens import loaded, tokenizer_path
 from loglens.llm.words import slices
 
@@ -54,6 +54,7 @@ def token_pieces(documents: DataFrame, path: str | None = None, capacity: int =
                         rows.append((doc_id, k, start, len(piece), zlib.crc32(piece.tobytes())))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k.type) for c, k in zip(zip(*rows), kinds)], schema=kinds)
 
+    small_batches(documents.sparkSession)
     return documents.select("doc_id", "text").mapInArrow(cut, schema)
 
 

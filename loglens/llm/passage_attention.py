@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.storage import labelled_sample
+from loglens.llm.storage import labelled_sample, small_batches
 from loglens.llm.words import slices, split_words
 
 PASSAGE_WORDS = 64
@@ -160,6 +160,8 @@ def quality_scores(documents: DataFrame, model: AttentionModel | None) -> DataFr
     are no labels, every score is 0.5. An empty table gives an empty result.
     """
 
+    small_batches(documents.sparkSession)
+
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:

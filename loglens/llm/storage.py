@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loglens.sources.sinks import run_dir
 
 FILTER_BITS = 23
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,6 +21,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python 4 MB at a time, unless the session sets a size itself.
+
+    Each batch stands in the executor's memory and in a worker's, for every task at once, and
+    Spark's own default is 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")
+
+
 def kept(df: DataFrame, step: str) -> DataFrame:
     """Write `df` once to the shared folder and read it back.
 
