@@ -4,7 +4,8 @@ All n-grams get one global order, rare ones first as far as a fixed table of cou
 tell. Two sets as similar as asked must share one of their first n-grams in that order, so
 only those are indexed, once for each distinct set. The overlap of a candidate pair is
 then counted exactly: n-gram codes are cut into fragments, each fragment is compared on
-its own, and the partial overlaps are summed per pair.
+its own, and the partial overlaps are summed per pair. Short codes do for most pairs; those
+that a chance match could decide are counted again with whole codes.
 
 Members of a group of near copies would make a pair for every two of them. Instead every
 set is first compared with the set of its neighbourhood that has the fewest rare n-grams
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.storage import Scratch, kept, likely_in
+from loglens.llm.storage import Scratch, kept, likely_in, small_batches
 from loglens.llm.words import gram_codes, mix, slices, word_codes
 from loglens.operators.components import component_labels
 
@@ -30,6 +31,7 @@ GRAM_WORDS = 4
 SIMILARITY = 85  # per cent
 COUNT_BITS = 18
 FRAGMENT_BITS = 3
+SHORT_BITS = 32  # of each code, after those that its fragment tells
 
 
 def shingle_sets(texts: pa.Array, size: int = GRAM_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -97,15 +99,16 @@ def _sketches(documents: DataFrame, size: int, similarity: int) -> DataFrame:
     return documents.mapInArrow(sketched, schema)
 
 
-def _fragments(texts: DataFrame, size: int) -> DataFrame:
+def _fragments(texts: DataFrame, size: int, whole: bool) -> DataFrame:
     """The n-gram codes of each text's set, cut into fragments of the code range.
 
     Returns fragment and codes beside the other columns of `texts`, which are all long. The
-    fragment holds the first bits of a code, so the next 32 are enough to tell codes apart
-    within the two sets of a pair.
+    fragment holds the first bits of a code. Unless `whole` codes are asked for, the next 32
+    follow, which tell nearly all codes of two sets apart.
     """
+    kind = pa.int64() if whole else pa.int32()
     names = [c for c in texts.columns if c != "text"]
-    kinds = pa.schema([(c, pa.int64()) for c in names] + [("fragment", pa.int32()), ("codes", pa.list_(pa.int32()))])
+    kinds = pa.schema([(c, pa.int64()) for c in names] + [("fragment", pa.int32()), ("codes", pa.list_(kind))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,13 +116,13 @@ def _fragments(texts: DataFrame, size: int) -> DataFrame:
                 codes, text = shingle_sets(part.column("text"), size)
                 group = (text << FRAGMENT_BITS) + (codes >> np.uint64(64 - FRAGMENT_BITS)).astype(np.int64)
                 first = np.flatnonzero(np.diff(group, prepend=-1))
-                short = (codes >> np.uint64(32 - FRAGMENT_BITS)).astype(np.uint32).view(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(codes)), pa.int32()), pa.array(short))
+                values = codes.view(np.int64) if whole else (codes << np.uint64(FRAGMENT_BITS) >> np.uint64(64 - SHORT_BITS)).astype(np.uint32).view(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(codes)), pa.int32()), pa.array(values))
                 rows = pa.array(group[first] >> FRAGMENT_BITS)
                 fragment = pa.array(group[first] & ((1 << FRAGMENT_BITS) - 1), pa.int32())
                 yield pa.RecordBatch.from_arrays([*(part.column(c).take(rows) for c in names), fragment, lists], schema=kinds)
 
-    return texts.mapInArrow(cut, ", ".join(f"{c} long" for c in names) + ", fragment int, codes array<int>")
+    return texts.mapInArrow(cut, ", ".join(f"{c} long" for c in names) + f", fragment int, codes array<{'long' if whole else 'int'}>")
 
 
 def _with_texts(rows: DataFrame, side: str, nodes: DataFrame, documents: DataFrame) -> DataFrame:
@@ -129,17 +132,30 @@ def _with_texts(rows: DataFrame, side: str, nodes: DataFrame, documents: DataFra
     return likely.join(wanted, likely.doc_id.eqNullSafe(wanted.doc_id) & (likely.text_code == wanted.text_code)).select(*rows.columns, "text")
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: int, similarity: int) -> DataFrame:
-    """The pairs (a, b, with set sizes n_a and n_b) whose summed partial overlaps make them similar enough.
+def _overlaps(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: int, whole: bool) -> DataFrame:
+    """The pairs (a, b, with set sizes n_a and n_b) that share n-grams, and how many: common.
 
     Texts meet their pairs before they are cut, so the far larger fragments move only once.
     """
-    left = _fragments(_with_texts(pairs, "a", nodes, documents), size).withColumnRenamed("codes", "codes_a")
-    right = _fragments(_with_texts(pairs.select("b").distinct(), "b", nodes, documents), size).withColumnRenamed("codes", "codes_b")
+    left = _fragments(_with_texts(pairs, "a", nodes, documents), size, whole).withColumnRenamed("codes", "codes_a")
+    right = _fragments(_with_texts(pairs.select("b").distinct(), "b", nodes, documents), size, whole).withColumnRenamed("codes", "codes_b")
     partial = left.join(right, ["b", "fragment"]).select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("codes_a", "codes_b")).alias("common"))
     once = partial.groupBy("a", "b", "n_a", "n_b", "fragment").agg(F.max("common").alias("common"))  # repeated rows repeat fragments
-    summed = once.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
-    return summed.where(100 * F.col("common") >= similarity * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
+    return once.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
+
+
+def _linked(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: int, similarity: int, scratch: Scratch) -> DataFrame:
+    """The pairs whose summed partial overlaps make them similar enough.
+
+    Two n-grams with one short code change an overlap by one. That is rare, but grows with
+    both sets, and so does the distance from the limit within which whole codes decide.
+    """
+    beyond = F.col("common") - similarity * (F.col("n_a") + F.col("n_b")) / (100 + similarity)
+    doubt = 1 + F.col("n_a") * F.col("n_b") / float(1 << SHORT_BITS - 2)
+    counted = scratch.kept(_overlaps(pairs, nodes, documents, size, whole=False).select("a", "b", "n_a", "n_b", beyond.alias("beyond")), "overlaps")
+    recounted = _overlaps(counted.where(F.abs("beyond") <= doubt).drop("beyond"), nodes, documents, size, whole=True)
+    enough = (100 + similarity) * F.col("common") >= similarity * (F.col("n_a") + F.col("n_b"))
+    return counted.where(F.col("beyond") > doubt).select("a", "b").union(recounted.where(enough).select("a", "b"))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -160,7 +176,7 @@ def similar_sets(nodes: DataFrame, documents: DataFrame, size: int, similarity:
     votes = shared.where((F.col("id") != F.col("lead.id")) & enough("n", "at", "lead.n", "lead.at")).groupBy("id", "n", "lead.id", "lead.n").agg(F.count("*").alias("votes"))
     votes = votes.toDF("a", "n_a", "b", "n_b", "votes")
     nearest = scratch.kept(votes.groupBy("a", "n_a").agg(F.max_by(F.struct("b", "n_b"), F.struct("votes", -F.col("b"))).alias("hub")).select("a", "n_a", "hub.*"), "hub-pairs")
-    near = scratch.kept(_linked(nearest, nodes, documents, size, similarity), "hub-links")
+    near = scratch.kept(_linked(nearest, nodes, documents, size, similarity, scratch), "hub-links")
 
     labelled = shared.drop("lead").join(_components(near), "id", "left").withColumn("label", F.coalesce("label", "id"))
     mixed = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("gram")
@@ -172,7 +188,7 @@ def similar_sets(nodes: DataFrame, documents: DataFrame, size: int, similarity:
         members = open_.select("gram", F.col("id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("label", "n", "at")))
         close = close.join(members, ["gram", f"label_{side}", f"n_{side}", f"at_{side}"])
     pairs = scratch.kept(close.select("a", "b", "n_a", "n_b").distinct(), "open-pairs")
-    links = kept(near.union(_linked(pairs, nodes, documents, size, similarity)), "set-links")
+    links = kept(near.union(_linked(pairs, nodes, documents, size, similarity, scratch)), "set-links")
     scratch.clear()
     return links
 
@@ -187,6 +203,7 @@ def near_copy_groups(documents: DataFrame, size: int = GRAM_WORDS, similarity: i
     doc_id are documents of their own; a null doc_id is never a component_id unless its whole
     group has none. Other columns are ignored; an empty table gives an empty result.
     """
+    small_batches(documents.sparkSession)
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_code"))
     scratch, nodes_scratch = Scratch(documents.sparkSession), Scratch(documents.sparkSession)
     sketches = scratch.kept(_sketches(texts, size, similarity), "gram-sketches")

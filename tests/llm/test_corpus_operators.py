@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from loglens.llm import jobs
+from loglens.llm import jobs, ngram_join
 from loglens.llm.decontamination import benchmark_leaks
 from loglens.llm.ngram_join import near_copy_groups
 from loglens.llm.packing import best_plan, pack_documents
@@ -71,7 +71,9 @@ def test_passages_match_brute_force(documents, texts, nothing):
     assert without_repeated_passages(nothing).count() == 0
 
 
-def test_near_copies_match_brute_force(documents, texts, nothing):
+@pytest.mark.parametrize("short_bits", [32, 10])  # with 10 bits, many n-grams of a text share their short codes
+def test_near_copies_match_brute_force(documents, texts, nothing, monkeypatch, short_bits):
+    monkeypatch.setattr(ngram_join, "SHORT_BITS", short_bits)
     sets = []
     for text in texts:
         w = words_of(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
