@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.storage import Scratch, kept, likely_in
+from loglens.llm.storage import Scratch, kept, likely_in, small_batches
 from loglens.llm.words import gram_codes, mix, slices, within_text, word_codes
 
 WINDOW = 35
@@ -65,14 +65,14 @@ def text_blocks(codes: np.ndarray, offsets: np.ndarray, window: int = WINDOW) ->
 
 def _reference_blocks(texts: DataFrame, window: int) -> DataFrame:
     """Blocks of all texts: text_code, start, anchor, code and a hash for each window."""
-    schema = "text_code long, start int, anchor long, code long, inner boolean, windows array<int>"
-    kinds = pa.schema([("text_code", pa.int64()), ("start", pa.int32()), ("anchor", pa.int64()), ("code", pa.int64()), ("inner", pa.bool_()), ("windows", pa.list_(pa.int32()))])
+    schema = "text_code long, start int, anchor long, code long, inner boolean, windows array<long>"
+    kinds = pa.schema([("text_code", pa.int64()), ("start", pa.int32()), ("anchor", pa.int64()), ("code", pa.int64()), ("inner", pa.bool_()), ("windows", pa.list_(pa.int64()))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 text, start, anchor, code, inner, first, windows = text_blocks(*word_codes(part.column("text")), window)
-                hashes = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array((windows >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+                hashes = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(windows.view(np.int64)))
                 columns = [part.column("text_code").take(pa.array(text)), pa.array(start, pa.int32()), pa.array(anchor.view(np.int64)), pa.array(code.view(np.int64)), pa.array(inner), hashes]
                 yield pa.RecordBatch.from_arrays(columns, schema=kinds)
 
@@ -122,6 +122,7 @@ def without_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Dat
     n_removed in a struct column `document`, beside it. Null, empty and short texts stay as
     they are; equal rows are copies of each other; an empty table gives an empty result.
     """
+    small_batches(documents.sparkSession)
     keyed = documents.select(F.struct("*").alias("document"), F.xxhash64("text").alias("text_code"))
     texts = keyed.select("text_code", F.col("document.text").alias("text"))
     scratch = Scratch(documents.sparkSession)
