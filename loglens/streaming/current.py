@@ -60,7 +60,9 @@ def keep_current(stream: DataFrame, day: str | None, merge: Callable[[DataFrame]
         known = _days(spark, table, number)
         before = _rows(spark, table, schema, [known[d] for d in touched if d in known])
         rows = merge(before.unionByName(arrived.drop(DAY))).select(*schema.names).withColumn(DAY, part)
-        rows.hint("rebalance", DAY).write.partitionBy(DAY).parquet(os.path.join(table, folder, "days"))
+        if day:  # a range of time for each task: few files a day, and a full day is shared out
+            rows = rows.repartitionByRange(DAY, day)
+        rows.write.partitionBy(DAY).parquet(os.path.join(table, folder, "days"))
         commit(spark, table, {"batch": number, "days": known | {d: f"{folder}/days/{DAY}={d}" for d in touched}})
 
     stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()

@@ -75,3 +75,15 @@ def test_on_time_entries_count_in_files_read_late(spark, tmp_path, alerts):
     inside = lambda start: sum(start <= at < start + dt.timedelta(minutes=10) for at in times)
     assert counts == {start: inside(start) for start in counts}
     assert sum(counts.values()) == 2 * len(times)
+
+
+def test_a_current_table_has_few_files_for_each_day(spark, tmp_path):
+    """Each task writes a range of time, not a file for every day."""
+    folder, table, checkpoint = (str(tmp_path / name) for name in ("lines", "table", "checkpoint"))
+    _arrive(spark, folder, [(i, f"R{i % 7:02}", START + dt.timedelta(hours=i)) for i in range(24 * 40)])
+    stream = window_entries(read_line_stream(spark, folder), 600, by=("node",))
+    current.keep_current(stream, "window_start", summed, table, checkpoint)
+    rows = current.read_current(spark, table, stream.schema)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows.count() == 24 * 40
+    assert len(rows.inputFiles()) <= 41 + tasks
