@@ -40,15 +40,18 @@ def case_files(entries: DataFrame, before_s: int = HOUR_S) -> DataFrame:
     """For every incident, all entries of its midplane from ``before_s`` before its start to its end.
 
     Incidents are looked up by the hours they touch, so each entry meets only the few incidents
-    of its hour, and a busy midplane is spread over tasks hour by hour.
+    of its hour, and a busy midplane is spread over tasks hour by hour. Lines are long, so they
+    move once: where the entries of an hour come together, copies go first, and what is left is
+    joined there, without being sorted.
     """
     found = incidents(entries).withColumn("since", F.timestamp_add("SECOND", F.lit(-before_s), F.col("start")))
     hours = F.sequence(time_cell("since", HOUR_S), time_cell("end", HOUR_S), F.lit(HOUR_MICROS))
     looked_up = found.select("*", F.explode(hours).alias("hour"))
-    rows = entries.where(F.col("midplane") != OTHER).withColumn("hour", time_cell("local_ts", HOUR_S))
-    inside = rows.join(looked_up, ["midplane", "hour"]).where(F.col("local_ts").between(F.col("since"), F.col("end")))
+    rows = entries.where(F.col("midplane") != OTHER).select("midplane", time_cell("local_ts", HOUR_S).alias("hour"), "log", "line_id", "local_ts", "line")
+    once = rows.repartition("midplane", "hour").distinct()
+    inside = once.join(looked_up.hint("shuffle_hash"), ["midplane", "hour"]).where(F.col("local_ts").between(F.col("since"), F.col("end")))
     offset = (wall_micros("local_ts") - wall_micros("start")) / 1e6
-    return inside.select("midplane", F.col("start").alias("incident_start"), "log", "line_id", offset.alias("offset_s"), F.col("line").alias("value")).distinct()
+    return inside.select("midplane", F.col("start").alias("incident_start"), "log", "line_id", offset.alias("offset_s"), F.col("line").alias("value"))
 
 
 def fault_free_times(entries: DataFrame) -> DataFrame:

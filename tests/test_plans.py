@@ -1,8 +1,11 @@
 """Plan shape: reports stay inside the JVM, and selective ones filter at the scan."""
 
+import re
+
 import pytest
 
-from loglens.plans import jobs
+from loglens.plans import incidents, jobs
+from loglens.sources import tables
 
 CORE = [
     "monday_machine_check_count",
@@ -33,3 +36,14 @@ def test_selective_report_filters_raw_text_at_the_scan(spark, sf001):
 def test_bursts_parse_the_log_once(spark, sf001):
     plan = _plan(jobs.node_alert_bursts(spark, sf001))
     assert plan.count("FileScan parquet") == 1
+
+
+def _long_moves(df, column):
+    """How many shuffles of a plan carry ``column``."""
+    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return sum(f"{column}#" in columns for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan))
+
+
+def test_case_files_move_long_lines_once(spark, sf001):
+    entries = incidents.entries_of_logs({"log": tables.log_lines(spark, sf001)})
+    assert _long_moves(incidents.case_files(entries), "line") == 1
