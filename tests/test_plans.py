@@ -5,6 +5,7 @@ import re
 import pytest
 
 from loglens.plans import incidents, jobs
+from loglens.plans.quality import legacy_csv_damage
 from loglens.sources import tables
 
 CORE = [
@@ -47,3 +48,9 @@ def _long_moves(df, column):
 def test_case_files_move_long_lines_once(spark, sf001):
     entries = incidents.entries_of_logs({"log": tables.log_lines(spark, sf001)})
     assert _long_moves(incidents.case_files(entries), "line") == 1
+
+
+def test_csv_damage_reads_fields_only_of_lines_that_split_otherwise(spark, sf001):
+    plan = legacy_csv_damage(tables.log_lines(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    condition = next(line for line in plan.splitlines() if "Filter" in line and "_parts" in line)
+    assert re.search(r"_tokens#\d+ = _parts#\d+", condition.split("try_to_date")[0].split("RLIKE")[0])
