@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.predicates import is_alert, level_is, message_has
+from loglens.functions.predicates import is_alert, level_is, message_has, raw_may_match
 from loglens.functions.time import wall_micros, wall_seconds_exact
 from loglens.operators.sessions import CELL, sessions_of_cells, time_cell
 from loglens.plans.reports import FATAL, PREFIX_ERROR, fatal_error_matches
@@ -136,7 +136,7 @@ def window_entries(lines: DataFrame, length_s: int, slide_s: int | None = None,
 
 def stream_fatal_counts_10min(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """On-time fatal entries per ten-minute window of the wall clock."""
-    fatal = window_entries(_lines(spark, data_dir), 600, only=level_is(FATAL))
+    fatal = window_entries(_lines(spark, data_dir).where(raw_may_match(FATAL)), 600, only=level_is(FATAL))
     return _current(spark, "stream_fatal_counts_10min", out_dir, fatal, summed, "window_start")
 
 
