@@ -36,30 +36,41 @@ def refresh_reports(lines: DataFrame, store: str, delivery: str, asked: Question
     not read again. Entries may be of any date. All deliveries to a store answer the same
     questions; others raise an error.
     """
-    spark = lines.sparkSession
+    if delivery not in _finished(lines.sparkSession, store, asked):
+        _add(_arrived(lines, asked, store), store, delivery, asked)
+    return current_reports(lines.sparkSession, store)
+
+
+def _finished(spark: SparkSession, store: str, asked: Questions) -> list[str]:
+    """The deliveries that the reports in ``store`` hold."""
     done = commits(spark, store)
     if any(one["asked"] != asdict(asked) for one in done):
         raise ValueError(f"the reports in {store} answer other questions")
-    if all(one["delivery"] != delivery for one in done):
-        name = os.path.join("deliveries", uuid.uuid4().hex)
-        folder = os.path.join(store, name)
-        counted = _not_counted(spark, _arrived(lines, asked, folder), [os.path.join(store, one["folder"], "counted") for one in done])
-        counted.write.parquet(os.path.join(folder, "counted"))
-        new = totals_of(spark.read.schema(COUNTED).parquet(os.path.join(folder, "counted")))
-        before = [spark.read.schema(new.schema).parquet(os.path.join(store, one["folder"], "totals")) for one in done[-1:]]
-        added([new, *before]).write.parquet(os.path.join(folder, "totals"))
-        rows = report_rows(spark.read.schema(new.schema).parquet(os.path.join(folder, "totals")), asked)
-        rows.repartition("report").write.partitionBy("report").parquet(os.path.join(folder, "reports"))
-        commit(spark, store, {"delivery": delivery, "folder": name, "asked": asdict(asked)})
-    return current_reports(spark, store)
-
-
-def _arrived(lines: DataFrame, asked: Questions, folder: str) -> DataFrame:
-    """The facts of the delivery's entries, each line once, written so that the lines are read only here."""
-    entries = parse_lines(lines, keep=["received_at"])
-    facts = entries.select("line_id", F.to_date("received_at").alias("day"), report_facts(asked).alias("facts"))
-    facts.where(F.size("facts") > 0).distinct().write.parquet(os.path.join(folder, "arrived"))
-    return lines.sparkSession.read.schema(COUNTED).parquet(os.path.join(folder, "arrived"))
+    return [one["delivery"] for one in done]
+
+
+def _add(arrived: DataFrame, store: str, delivery: str, asked: Questions) -> None:
+    """Count the facts of a new delivery, write all reports and commit them."""
+    spark, name = arrived.sparkSession, os.path.join("deliveries", uuid.uuid4().hex)
+    done, folder = commits(spark, store), os.path.join(store, name)
+    counted = _not_counted(spark, arrived, [os.path.join(store, one["folder"], "counted") for one in done])
+    counted.distinct().write.parquet(os.path.join(folder, "counted"))
+    new = totals_of(spark.read.schema(COUNTED).parquet(os.path.join(folder, "counted")))
+    before = [spark.read.schema(new.schema).parquet(os.path.join(store, one["folder"], "totals")) for one in done[-1:]]
+    added([new, *before]).write.parquet(os.path.join(folder, "totals"))
+    rows = report_rows(spark.read.schema(new.schema).parquet(os.path.join(folder, "totals")), asked)
+    rows.repartition("report").write.partitionBy("report").parquet(os.path.join(folder, "reports"))
+    commit(spark, store, {"delivery": delivery, "folder": name, "asked": asdict(asked)})
+
+
+def _arrived(lines: DataFrame, asked: Questions, store: str, *by: str) -> DataFrame:
+    """The facts of all entries, copies too, written (in parts by the columns ``by``) so that the lines are read only here."""
+    path = os.path.join(store, "arrived", uuid.uuid4().hex)
+    entries = parse_lines(lines, keep=["received_at", *by])
+    # As the column of a generator, the facts are worked out once and not again for the filter.
+    facts = entries.select("line_id", F.to_date("received_at").alias("day"), F.explode(F.array(report_facts(asked))).alias("facts"), *by)
+    facts.where(F.size("facts") > 0).write.partitionBy(*by).parquet(path)
+    return lines.sparkSession.read.schema(", ".join([COUNTED, *[f"{c} string" for c in by]])).parquet(path)
 
 
 def _not_counted(spark: SparkSession, arrived: DataFrame, counted: list[str]) -> DataFrame:
@@ -76,8 +87,15 @@ def _not_counted(spark: SparkSession, arrived: DataFrame, counted: list[str]) ->
 
 
 def refresh_by_month(lines: DataFrame, store: str, asked: Questions = Questions()) -> DataFrame:
-    """Take each calendar month of arrival as a delivery, earliest first; returns all report rows."""
-    month = F.date_format("received_at", "yyyy-MM")
-    for row in lines.select(month.alias("month")).distinct().orderBy("month").collect():
-        refresh_reports(lines.where(month.eqNullSafe(F.lit(row.month))), store, str(row.month), asked)
+    """Take each calendar month of arrival as a delivery, earliest first; returns all report rows.
+
+    The lines of all months that are new are parsed together. A log is stored in order of
+    arrival, so that a month alone would keep only the few tasks busy that read its part.
+    """
+    month = F.coalesce(F.date_format("received_at", "yyyy-MM"), F.lit("None"))
+    new = lines.withColumn("month", month).where(~F.col("month").isin(_finished(lines.sparkSession, store, asked)))
+    months = [row.month for row in new.select("month").distinct().orderBy("month").collect()]
+    arrived = _arrived(new, asked, store, "month") if months else None
+    for name in months:
+        _add(arrived.where(F.col("month") == name).drop("month"), store, name, asked)
     return current_reports(lines.sparkSession, store)

@@ -121,3 +121,19 @@ def test_withdrawing_twice_and_unknown_files(spark, tmp_path):
         withdrawal.withdraw_files(names, store)
         assert {r.log_date.day for r in withdrawal.current_entries(spark, store).collect()} == {4, 5, 6, 7}
         assert withdrawal.current_entries(spark, store).count() == 4
+
+
+def test_all_new_months_are_read_together(spark, tmp_path):
+    """One pass parses the lines of every new month; finished months are not parsed again."""
+    parsed = spark.sparkContext.accumulator(0)
+    read = F.udf(lambda value: parsed.add(1) or value)
+
+    def refreshed(ids):
+        rows = [(i, "s", dt.datetime(2005, i, 12), value) for i, value in DAYS if i in ids]
+        lines = spark.createDataFrame(rows, RAW_LINE_SCHEMA).withColumn("value", read("value"))
+        return {tuple(r) for r in refresh.refresh_by_month(lines, str(tmp_path)).collect()}
+
+    refreshed([1, 2, 3, 4])
+    assert parsed.value == 4
+    assert refreshed([1, 2, 3, 4, 5, 6, 7, 8]) == REPORTS
+    assert parsed.value == 8
