weekday_hour_heatmap: collapse the whitespace of each line once

Symptom: CPU seconds, nearly all spent on splitting lines into fields.
Evidence: the generator that splits a line names the collapsed text twice and evaluates it each time, so the regular expression ran twice over every line.
Fix: the text is collapsed in a projection before the generator; every job that parses lines gains.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 610 -> 585 s, shuffle 0.13 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 2366 -> 1799 s, shuffle 0.77 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 57 -> 42 s, peak JVM execution memory of a task 638 -> 571 MB; with hot keys, at 1 GB of input CPU 747 -> 603 s, shuffle 0.13 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 46 -> 37 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -19,6 +19,7 @@ from loglens.functions.text import MIN_TOKENS, collapse_whitespace, field, split
 from loglens.operators.dedupe import distinct_lines
 from loglens.schema import ENTRY_COLUMNS
 
+COLLAPSED = "_collapsed"
 TOKENS = "_tokens"
 
 
@@ -42,7 +43,9 @@ def split_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
     """``line_id``, ``keep`` and the token fields of every delivered line, short ones too."""
     # The generator keeps the split array a single evaluated column: filters on
     # the fields cannot be rewritten into fresh copies of the tokenizer.
-    return lines.select("line_id", *keep, F.explode(F.array(split_fields(collapse_whitespace("value")))).alias(TOKENS))
+    # It evaluates its input once for every mention, so whitespace is collapsed before it.
+    collapsed = lines.select("line_id", *keep, collapse_whitespace("value").alias(COLLAPSED))
+    return collapsed.select("line_id", *keep, F.explode(F.array(split_fields(COLLAPSED))).alias(TOKENS))
 
 
 def entry_fields(tokens: Column) -> list[Column]:

@@ -34,6 +34,10 @@ def test_selective_report_filters_raw_text_at_the_scan(spark, sf001):
     assert "StringContains(value,FATAL)" in plan
 
 
+def test_whitespace_is_collapsed_once_for_each_line(spark, sf001):
+    assert _plan(jobs.entries_of(spark, sf001)).count("regexp_replace(value") == 1
+
+
 def test_bursts_parse_the_log_once(spark, sf001):
     plan = _plan(jobs.node_alert_bursts(spark, sf001))
     assert plan.count("FileScan parquet") == 1
