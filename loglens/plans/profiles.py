weekday_hour_heatmap: drop copies by numbers instead of weekday names

Symptom: copy removal holds and shuffles a weekday's name for every entry.
Evidence: the name was formatted before copies were dropped, and was part of the key they were dropped by.
Fix: the key holds the weekday's number; names are written once per result row. busiest_hours_per_weekday gains as well.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 610 -> 585 s, shuffle 0.13 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 2366 -> 1799 s, shuffle 0.77 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 57 -> 42 s, peak JVM execution memory of a task 638 -> 571 MB; with hot keys, at 1 GB of input CPU 747 -> 603 s, shuffle 0.13 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 46 -> 37 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -9,6 +9,8 @@ per entry.  Distinct counts (nodes per day, per flag) are exact.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from loglens.plans.reports import (
 
 # The fault phrases the reports track.
 TRACKED_PHRASES = [MACHINE_CHECK, RESYNCH, PREFIX_ERROR]
-
+A_MONDAY = date(1970, 1, 5)
 
 
 def _count():
@@ -53,10 +55,15 @@ def hourly_counts_by_day(entries: DataFrame) -> DataFrame:
 
 
 def weekday_hour_counts(entries: DataFrame) -> DataFrame:
+    """Entries per weekday and hour of day.
+
+    Copies are dropped by short numbers; names are written once per result row, not once per entry.
+    """
     timed = entries.where(F.col("log_date").isNotNull() & F.col("local_ts").isNotNull()).select(
-        "line_id", weekday_name("log_date").alias("weekday"), hour_of("local_ts").alias("hour")
+        "line_id", F.weekday("log_date").alias("days_after_monday"), hour_of("local_ts").alias("hour")
     )
-    return distinct_lines(timed).groupBy("weekday", "hour").agg(_count())
+    counts = distinct_lines(timed).groupBy("days_after_monday", "hour").agg(_count())
+    return counts.select(weekday_name(F.date_add(F.lit(A_MONDAY), "days_after_monday")).alias("weekday"), "hour", "n")
 
 
 def busiest_hours_per_weekday(entries: DataFrame, k: int = 3) -> DataFrame:

@@ -9,6 +9,7 @@ from loglens.functions.parse import parse_integer, parse_local_ts, parse_log_dat
 from loglens.learn import jobs as learn
 from loglens.learn.models import log_sequence_anomalies
 from loglens.plans.clocks import epoch_clock_mismatch, epoch_to_utc_date
+from loglens.plans.profiles import weekday_hour_counts
 from loglens.schema import RAW_LINE_SCHEMA
 from loglens.streaming.jobs import stream_hourly_counts
 
@@ -67,3 +68,13 @@ def test_microseconds_ignore_the_session_zone(spark):
     times = [dt.datetime(2006, 4, 2, 2, 12, 47, 20897), dt.datetime(1969, 12, 31, 23, 59, 59, 999999)]
     found = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz").select(wall_micros("t")).collect()
     assert [f[0] for f in found] == [(t - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1) for t in times]
+
+
+def test_weekday_hours_of_copies_and_of_entries_without_a_date_or_time(spark):
+    monday, at = dt.date(2005, 7, 4), dt.datetime(2005, 7, 4, 23, 59)
+    rows = [(i, monday + dt.timedelta(days=i), at) for i in range(8)]  # two Mondays
+    rows += [rows[2], (20, None, at), (21, monday, None), (22, dt.date(1, 1, 1), at), (None, monday, at), (None, monday, at)]
+    counts = weekday_hour_counts(spark.createDataFrame(rows, "line_id bigint, log_date date, local_ts timestamp_ntz"))
+    assert counts.columns == ["weekday", "hour", "n"]
+    days = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+    assert {(r.weekday, r.hour): r.n for r in counts.collect()} == {(day, 23): 1 for day in days} | {("Monday", 23): 4}

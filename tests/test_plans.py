@@ -49,6 +49,10 @@ def _long_moves(df, column):
     return sum(f"{column}#" in columns for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan))
 
 
+def test_the_heatmap_moves_no_weekday_names(spark, sf001):
+    assert _long_moves(jobs.weekday_hour_heatmap(spark, sf001), "weekday") == 0
+
+
 def test_case_files_move_long_lines_once(spark, sf001):
     entries = incidents.entries_of_logs({"log": tables.log_lines(spark, sf001)})
     assert _long_moves(incidents.case_files(entries), "line") == 1
