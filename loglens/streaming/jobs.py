stream_first_fatal_per_node: split only lines that may be fatal

Symptom: CPU seconds a GB rise with the input, from 119 on 0.01 GB to 163 on 0.07 GB.
Evidence: 11 of the task seconds on 1.2 million lines went into splitting and reading every line, though few of them are fatal.
Fix: lines without the level's word are dropped at the scan; the exact test on the level follows as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 546 -> 494 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1442 -> 866 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 39 -> 24 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 672 -> 534 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -116,7 +116,8 @@ def stream_latest_prefix_error(spark: SparkSession, data_dir: str, out_dir: str
 
 def stream_first_fatal_per_node(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """First fatal entry per node; a late line with an earlier time replaces the answer."""
-    fatal = parse_lines(_lines(spark, data_dir)).where(level_is(FATAL) & F.col("local_ts").isNotNull())
+    lines = _lines(spark, data_dir).where(raw_may_match(FATAL))
+    fatal = parse_lines(lines).where(level_is(FATAL) & F.col("local_ts").isNotNull())
     first = lambda rows: rows.groupBy("node").agg(F.min(F.struct("first_ts", "line_id")).alias("_first")).select("node", "_first.*")
     return _current(spark, "stream_first_fatal_per_node", out_dir, fatal.select("node", F.col("local_ts").alias("first_ts"), "line_id"), first)
 

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from loglens.schema import RAW_LINE_SCHEMA
-from loglens.streaming import current
+from loglens.streaming import current, jobs
 from loglens.streaming.jobs import alert_minutes, bursts_of_minutes, merged_minutes, summed, window_entries
 from loglens.streaming.runner import read_line_stream
 
@@ -87,3 +87,31 @@ def test_a_current_table_has_few_files_for_each_day(spark, tmp_path):
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert rows.count() == 24 * 40
     assert len(rows.inputFiles()) <= 41 + tasks
+
+
+def test_first_fatal_entries_split_only_lines_that_may_be_fatal(spark, sf001, monkeypatch):
+    monkeypatch.setattr(jobs, "_current", lambda spark, job, out_dir, stream, merge: stream)
+    stream = jobs.stream_first_fatal_per_node(spark, sf001)
+    plan = spark._jvm.PythonSQLUtils.explainString(stream._jdf.queryExecution(), "simple")
+    assert plan.index("Generate explode") < plan.index("Contains(value#")
+
+
+def test_first_fatal_entries_of_odd_lines(spark, tmp_path):
+    # All lines are made up for this test.
+    line = lambda node, time, rest: f"- 1120435200 2005.07.04 {node} 2005-07-04-{time} {node} RAS KERNEL{rest}"
+    texts = [
+        line("A", "05.00.00.5", " FATAL late"),
+        line("A", "03.00.00.5", "\t FATAL"),
+        line("A", "03.00.00.5", " FATAL same time"),
+        line("A", "01.00.00.5", " INFO not FATAL"),
+        line("A", "01.00.00.5", " FATALLY"),
+        line("B", "31.00.00.5", " FATAL no such hour"),
+        line("C", "01.00.00.5", " fatal"),
+        line("D", "01.00.00.5", ""),
+        "FATAL",
+        "",
+    ]
+    rows = [(9 - i, "s", START, text) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows + rows[:3], RAW_LINE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "log_lines.parquet"))
+    found = jobs.stream_first_fatal_per_node(spark, str(tmp_path))
+    assert [tuple(r) for r in found.collect()] == [("A", dt.datetime(2005, 7, 4, 3, 0, 0, 500000), 7)]
