partitioned_entry_table: shuffle entries once for copies and days

Symptom: 227 MB shuffled for 0.07 GB of input.
Evidence: whole entries were shuffled to remove copies, and once more to bring each day together.
Fix: copies agree in their day, so they are removed where the day's entries meet; a day too large for one task is dealt to several by line, as told by a sample that decides only this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 966 -> 944 s, shuffle 2.31 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.18 GB, longest task 44 -> 27 s, peak JVM execution memory of a task 302 -> 218 MB; at 6 GB of input CPU 3451 -> 2715 s, shuffle 13.90 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 7.06 GB, longest task 64 -> 46 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 1000 -> 1031 s, shuffle 2.31 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.18 GB, longest task 43 -> 26 s, peak JVM execution memory of a task 302 -> 218 MB.

@@ -9,11 +9,14 @@ single node, source or day can pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The share of lines that tells which values are too frequent for one task.
+SAMPLED = 0.01
 
-def distinct_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
+
+def distinct_lines(df: DataFrame, key: str = "line_id", by: str | None = None, sample: DataFrame | None = None) -> DataFrame:
     """One row per distinct ``key``.
 
     Copies agree in every column, and so in anything derived from their
@@ -22,10 +25,34 @@ def distinct_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
     every other column and needs a sort, this runs as a hash aggregate, and
     it needs no shuffle at all when the rows are already partitioned by
     ``key``.
+
+    ``by`` is for rows that are then written to a table partitioned by that
+    column (see ``_distinct_by``); ``sample`` holds some of its values.
     """
     if key not in df.columns:
         raise ValueError(f"{key} is not a column of {df.columns}")
-    return df.distinct()
+    return df.distinct() if by is None else _distinct_by(df, key, by, sample)
+
+
+def _distinct_by(df: DataFrame, key: str, by: str, sample: DataFrame) -> DataFrame:
+    """One row per distinct ``key``; rows that agree in ``by`` come out in one task.
+
+    Copies agree in ``by`` as well, so they meet on the way there, and rows are shuffled once for
+    both purposes.  A value with more rows than a task's share goes to several tasks, by ``key``.
+    ``sample`` holds some values of ``by``; it decides only how many tasks a value gets.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = sample.groupBy(F.col(by).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    shares = counts.crossJoin(F.broadcast(counts.agg(F.sum("_n").alias("_all"))))
+    # Fewer rows than tasks, as each value left here has more than a task's share.
+    frequent = shares.select("_value", F.ceil(F.col("_n") * tasks / F.col("_all")).alias("_tasks")).where("_tasks > 1")
+    dealt = df.join(F.broadcast(frequent), F.col(by).eqNullSafe(F.col("_value")), "left").select(
+        *df.columns, F.coalesce(F.pmod(F.hash(key), "_tasks"), F.lit(0)).alias("_part")
+    )
+    first = [by, "_part", key]  # the order in which the table is written, so rows are sorted once
+    copies = Window.partitionBy(*first, *[c for c in df.columns if c not in first]).orderBy(key)
+    numbered = dealt.repartition(by, "_part").withColumn("_copy", F.row_number().over(copies))
+    return numbered.where("_copy = 1").select(*df.columns)
 
 
 def delivery_counts(lines: DataFrame, key: str = "line_id") -> DataFrame:

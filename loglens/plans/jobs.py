@@ -379,8 +379,8 @@ def partitioned_entry_table(spark: SparkSession, data_dir: str, out_dir: str | N
     and files.
     """
     path = run_dir(spark, "partitioned_entry_table", out_dir)
-    entries = structure(tables.log_lines(spark, data_dir))
-    entries.hint("rebalance", "log_date").write.partitionBy("log_date").parquet(path)
+    entries = structure(tables.log_lines(spark, data_dir), by="log_date")
+    entries.write.partitionBy("log_date").parquet(path)
     written = spark.read.schema(entries.schema).parquet(path)
     return written.groupBy("log_date").agg(F.count(F.lit(1)).alias("n"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.parse import parse_integer, parse_local_ts, parse_log_date
 from loglens.functions.text import MIN_TOKENS, collapse_whitespace, field, split_fields
-from loglens.operators.dedupe import distinct_lines
+from loglens.operators.dedupe import SAMPLED, distinct_lines
 from loglens.schema import ENTRY_COLUMNS
 
 COLLAPSED = "_collapsed"
@@ -64,7 +64,11 @@ def entry_fields(tokens: Column) -> list[Column]:
     ]
 
 
-def structure(lines: DataFrame) -> DataFrame:
-    """The typed entry table: one row per distinct line_id, long enough lines only."""
-    return distinct_lines(parse_lines(lines)).select(*ENTRY_COLUMNS)
+def structure(lines: DataFrame, by: str | None = None) -> DataFrame:
+    """The typed entry table: one row per distinct line_id, long enough lines only.
 
+    With ``by``, entries come out in the order and tasks in which a table partitioned by that column is written.
+    """
+    entries = parse_lines(lines)
+    sample = parse_lines(lines.sample(SAMPLED, seed=1)) if by else None
+    return distinct_lines(entries, by=by, sample=sample).select(*ENTRY_COLUMNS)

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from loglens.plans import incidents, jobs
 from loglens.plans.quality import legacy_csv_damage
 from loglens.sources import tables
+from loglens.sources.entries import structure as entries_table
 
 CORE = [
     "monday_machine_check_count",
@@ -62,3 +64,20 @@ def test_csv_damage_reads_fields_only_of_lines_that_split_otherwise(spark, sf001
     plan = legacy_csv_damage(tables.log_lines(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
     condition = next(line for line in plan.splitlines() if "Filter" in line and "_parts" in line)
     assert re.search(r"_tokens#\d+ = _parts#\d+", condition.split("try_to_date")[0].split("RLIKE")[0])
+
+
+def test_entries_for_a_partitioned_table_move_once(spark):
+    # Made-up lines: half of them on one day, some without a readable date, the first hundred delivered twice.
+    day = "CASE WHEN id % 2 = 0 THEN '2005.07.04' WHEN id % 41 = 1 THEN 'never' ELSE concat('2005.08.', 10 + id % 20) END"
+    text = f"concat('- 1 ', {day}, ' R1 2005-07-04-01.00.00.0 R1 RAS KERNEL INFO ', id)"
+    lines = spark.range(20000).union(spark.range(100)).selectExpr("id AS line_id", f"{text} AS value")
+    entries = entries_table(lines, by="log_date")
+    assert _long_moves(entries, "message") == 1
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        placed = entries.withColumn("task", F.spark_partition_id()).groupBy("log_date").agg(F.count_distinct("task").alias("tasks")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {r.tasks > 1 for r in placed if str(r.log_date) == "2005-07-04"} == {True}
+    assert {r.tasks for r in placed if str(r.log_date) != "2005-07-04"} == {1}
+    assert sorted(entries.collect(), key=str) == sorted(entries_table(lines).collect(), key=str)
